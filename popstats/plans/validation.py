@@ -22,7 +22,7 @@ from popstats.layouts import (
 from popstats.operators.lookups import county_lookup
 from popstats.functions.measures import as_int_code
 from popstats.session import fresh_output
-from popstats.sources.raw import file_year, scan_geo, segment_number, segment_parts
+from popstats.sources.raw import file_year, scan_geo, segment_number
 from popstats.sources.sinks import write_parquet
 from popstats.sources.tables import COUNTY_NAMES, GEO_LINES, SEGMENT_LINES, read_table
 
@@ -43,15 +43,37 @@ def _reasons(checks: list[tuple[str, Column]]) -> Column:
     )
 
 
-def _duplicate_flag(df: DataFrame) -> DataFrame:
-    """Attach the number of deliveries of each (file_name, line_no) as ``_copies``."""
-    counts = df.groupBy("file_name", "line_no").agg(F.count(F.lit(1)).alias("_copies"))
-    return df.join(counts, ["file_name", "line_no"])
+def _duplicates(lines: DataFrame, table: str) -> DataFrame:
+    """Reason rows for (file_name, line_no) pairs delivered more than once.
+
+    The count is an aggregate with a map-side partial step, so a line
+    delivered very many times costs one counter per task.
+    """
+    return (
+        lines.groupBy("file_name", "line_no")
+        .agg(F.count(F.lit(1)).alias("_copies"))
+        .where(F.col("_copies") > 1)
+        .select(F.lit(table).alias("table"), "file_name", "line_no", F.lit("duplicate").alias("reason"))
+    )
 
 
 def geo_line_reasons(geo_lines: DataFrame) -> DataFrame:
-    """geo_lines rows with an array ``reasons`` of the layout checks they fail."""
-    decoded = _decoded_with_flags(geo_lines)
+    """geo_lines rows with an array ``reasons`` of the per-line layout checks they fail.
+
+    Per-line checks need no shuffle; deliveries of the same line twice are
+    found separately by ``_duplicates``.
+    """
+    text = F.decode(F.col("record"), "ISO-8859-1")
+    year = file_year("file_name")
+    decoded = geo_lines.select(
+        "file_name",
+        "line_no",
+        "record",
+        F.octet_length("record").alias("_bytes"),
+        year.alias("year"),
+        text.alias("_text"),
+        F.when(year == 2020, F.split(text, r"\|", -1)).alias("_parts"),
+    )
     year = F.col("year")
     short = (
         F.when(year == 2000, F.col("_bytes") < GEO_RECORD_LENGTH[2000])
@@ -74,66 +96,80 @@ def geo_line_reasons(geo_lines: DataFrame) -> DataFrame:
         ("short_line", short),
         ("bad_number", bad_number),
         ("logrecno_mismatch", logrecno.isNotNull() & (logrecno != F.col("line_no"))),
-        ("duplicate", F.col("_copies") > 1),
     ]
     return decoded.select("file_name", "line_no", "record", _reasons(checks).alias("reasons"))
 
 
-def _decoded_with_flags(geo_lines: DataFrame) -> DataFrame:
-    flagged = _duplicate_flag(geo_lines).withColumn("_bytes", F.octet_length("record"))
-    text = F.decode(F.col("record"), "ISO-8859-1")
-    year = file_year("file_name")
-    return flagged.select(
-        "file_name",
-        "line_no",
-        "record",
-        "_copies",
-        "_bytes",
-        year.alias("year"),
-        text.alias("_text"),
-        F.when(year == 2020, F.split(text, r"\|", -1)).alias("_parts"),
-    )
+# The numeric part of a segment record (LOGRECNO and the cells): fields of
+# optional spaces around optional digits. Possessive quantifiers keep the
+# match linear in the line length.
+NUMERIC_FIELDS = r"^ *+[0-9]*+ *+(?:{sep} *+[0-9]*+ *+)*+$"
+# An empty cell: a separator followed by another separator or the line end.
+EMPTY_CELL = r"{sep} *+(?={sep}|$)"
 
 
 def segment_line_reasons(segment_lines: DataFrame) -> DataFrame:
-    """segment_lines rows with an array ``reasons`` of the layout checks they fail."""
-    flagged = _duplicate_flag(segment_lines)
+    """segment_lines rows with an array ``reasons`` of the per-line layout checks they fail.
+
+    Number and blank-cell checks are one regular expression over the line
+    each, not one per cell.
+    """
     year = file_year("file_name")
     seg = segment_number("file_name")
-    sep = F.when(year == 2020, F.lit(r"\|")).otherwise(F.lit(","))
-    parts = F.split(F.col("record"), sep, -1)
-    base = flagged.select(
-        "file_name", "line_no", "record", "_copies", year.alias("year"), seg.alias("segment"), parts.alias("_parts")
+    is_pipe = year == 2020
+    record = F.col("record")
+    # Split off the four text link fields; the rest is LOGRECNO and the cells.
+    head = F.split(record, F.when(is_pipe, F.lit(r"\|")).otherwise(F.lit(",")), 6)
+    base = segment_lines.select(
+        "file_name",
+        "line_no",
+        "record",
+        year.alias("year"),
+        seg.alias("segment"),
+        F.size(F.split(record, F.when(is_pipe, F.lit(r"\|")).otherwise(F.lit(",")), -1)).alias("_fields"),
+        F.try_element_at(head, F.lit(5)).alias("_logrecno"),
+        F.when(F.size(head) >= 5, F.regexp_replace(record, F.when(is_pipe, F.lit(r"^([^|]*\|){4}")).otherwise(F.lit(r"^([^,]*,){4}")), ""))
+        .alias("_numbers"),
     )
     expected = None
-    for s in (1, 2, 3):
+    for s_ in (1, 2, 3):
         for y in YEARS:
-            cond = (F.col("segment") == s) & (F.col("year") == y)
-            n = F.lit(segment_field_count(s, y))
+            cond = (F.col("segment") == s_) & (F.col("year") == y)
+            n = F.lit(segment_field_count(s_, y))
             expected = F.when(cond, n) if expected is None else expected.when(cond, n)
-    numbers = F.slice(F.col("_parts"), 5, 1_000_000)
-    cells = F.slice(F.col("_parts"), 6, 1_000_000)
-    logrecno = F.trim(F.try_element_at(F.col("_parts"), F.lit(5))).try_cast("bigint")
+    numbers = F.col("_numbers")
+    pipe = F.col("year") == 2020
+    bad_number = F.when(pipe, ~numbers.rlike(NUMERIC_FIELDS.format(sep=r"\|"))).otherwise(
+        ~numbers.rlike(NUMERIC_FIELDS.format(sep=","))
+    )
+    blank = F.when(pipe, numbers.rlike(EMPTY_CELL.format(sep=r"\|"))).otherwise(numbers.rlike(EMPTY_CELL.format(sep=",")))
+    logrecno = F.trim(F.col("_logrecno")).try_cast("bigint")
     checks = [
         ("unknown_year", ~F.coalesce(F.col("year").isin(*YEARS), F.lit(False))),
-        ("short_line", F.size(F.col("_parts")) < expected),
-        ("bad_number", F.exists(numbers, lambda x: _bad_number(x))),
-        ("blank_count", F.exists(cells, lambda x: F.trim(x) == "")),
+        ("short_line", F.col("_fields") < expected),
+        ("bad_number", bad_number),
+        ("blank_count", blank),
         ("logrecno_mismatch", logrecno.isNotNull() & (logrecno != F.col("line_no"))),
-        ("duplicate", F.col("_copies") > 1),
     ]
     return base.select("file_name", "line_no", "record", _reasons(checks).alias("reasons"))
 
 
 def raw_line_reasons(geo_lines: DataFrame, segment_lines: DataFrame) -> DataFrame:
     """One row per (table, file_name, line_no, reason) found, each once."""
-    geo = geo_line_reasons(geo_lines).select(
-        F.lit("geo_lines").alias("table"), "file_name", "line_no", F.explode("reasons").alias("reason")
-    )
-    seg = segment_line_reasons(segment_lines).select(
-        F.lit("segment_lines").alias("table"), "file_name", "line_no", F.explode("reasons").alias("reason")
-    )
-    return geo.unionByName(seg).distinct()
+    per_line = [
+        geo_line_reasons(geo_lines).select(
+            F.lit("geo_lines").alias("table"), "file_name", "line_no", F.explode("reasons").alias("reason")
+        ),
+        segment_line_reasons(segment_lines).select(
+            F.lit("segment_lines").alias("table"), "file_name", "line_no", F.explode("reasons").alias("reason")
+        ),
+        _duplicates(geo_lines, "geo_lines"),
+        _duplicates(segment_lines, "segment_lines"),
+    ]
+    out = per_line[0]
+    for part in per_line[1:]:
+        out = out.unionByName(part)
+    return out.distinct()
 
 
 def validate_raw_lines(
@@ -141,13 +177,15 @@ def validate_raw_lines(
 ) -> DataFrame:
     """Write flagged lines with reasons to ``quarantine_path`` and unflagged lines, unchanged, to ``clean_path``.
 
-    Returns the quarantine reasons read back.
+    The reasons are written first; the clean lines are the raw lines without
+    a quarantined (file_name, line_no), found with an anti join against the
+    written reasons. Returns the quarantine reasons read back.
     """
-    geo = geo_line_reasons(geo_lines)
-    seg = segment_line_reasons(segment_lines)
     write_parquet(raw_line_reasons(geo_lines, segment_lines), f"{quarantine_path}/reasons")
-    write_parquet(geo.where(F.size("reasons") == 0).drop("reasons"), f"{clean_path}/geo_lines")
-    write_parquet(seg.where(F.size("reasons") == 0).drop("reasons"), f"{clean_path}/segment_lines")
+    flagged = spark.read.parquet(f"{quarantine_path}/reasons").select("table", "file_name", "line_no").distinct()
+    for table, lines in (("geo_lines", geo_lines), ("segment_lines", segment_lines)):
+        keys = flagged.where(F.col("table") == table).drop("table")
+        write_parquet(lines.join(keys, ["file_name", "line_no"], "left_anti"), f"{clean_path}/{table}")
     return spark.read.parquet(f"{quarantine_path}/reasons")
 
 
@@ -172,7 +210,11 @@ def segment_link_audit(geo_lines: DataFrame, segment_lines: DataFrame) -> DataFr
     geo = scan_geo(geo_lines, ["STUSAB", "LOGRECNO"]).select(
         "year", "STUSAB", "LOGRECNO", F.lit(True).alias("g"), *[F.lit(False).alias(f"s{i}") for i in (1, 2, 3)]
     )
-    parts = segment_parts(segment_lines)
+    year = file_year("file_name")
+    # Only the first five fields are needed: a split with a limit leaves the
+    # cells uncut.
+    head = F.split("record", F.when(year == 2020, F.lit(r"\|")).otherwise(F.lit(",")), 6)
+    parts = segment_lines.select(year.alias("year"), segment_number("file_name").alias("segment"), head.alias("_parts"))
     seg = parts.select(
         "year",
         F.trim(F.try_element_at("_parts", F.lit(2))).alias("STUSAB"),

@@ -90,3 +90,71 @@ def build_combined(folder: str, kept: list[str]) -> dict:
                 values[name] = cells.get(name)
         out[(key[0], key[1], key[2])] = values
     return out
+
+
+def line_reasons(folder: str) -> set[tuple]:
+    """(table, file_name, line_no, reason) found by plain-Python checks of every raw line."""
+    from popstats.layouts import GEO_FIELDS_2020, GEO_RECORD_LENGTH, segment_field_count
+
+    def bad(text):
+        t = (text or "").strip(" ")
+        return t != "" and not t.isdigit()
+
+    found = set()
+    geo_rows = read_rows(f"{folder}/geo_lines.parquet")
+    seen = {}
+    for row in geo_rows:
+        key = (row["file_name"], row["line_no"])
+        seen[key] = seen.get(key, 0) + 1
+        year, rec = file_year(row["file_name"]), row["record"]
+        out = []
+        if year not in (2000, 2010, 2020):
+            out.append("unknown_year")
+        text = rec.decode("latin-1")
+        if year in (2000, 2010):
+            if len(rec) < GEO_RECORD_LENGTH[year]:
+                out.append("short_line")
+            raws = []
+            for name in GEO_NUMERIC:
+                pos = GEO_FIELDS[name][0 if year == 2000 else 1]
+                if pos:
+                    raws.append(text[pos[0] - 1 : pos[0] - 1 + pos[1]])
+            logrec = text[18:25]
+        elif year == 2020:
+            parts = text.split("|")
+            if len(parts) < GEO_FIELDS_2020:
+                out.append("short_line")
+            raws = [parts[GEO_FIELDS[n][2] - 1] if GEO_FIELDS[n][2] <= len(parts) else "" for n in GEO_NUMERIC]
+            logrec = parts[7] if len(parts) >= 8 else ""
+        else:
+            raws, logrec = [], ""
+        if any(bad(r) for r in raws):
+            out.append("bad_number")
+        n = _number(logrec)
+        if n is not None and n != row["line_no"]:
+            out.append("logrecno_mismatch")
+        found.update(("geo_lines", *key, r) for r in out)
+    found.update(("geo_lines", *k, "duplicate") for k, c in seen.items() if c > 1)
+    seen = {}
+    for row in read_rows(f"{folder}/segment_lines.parquet"):
+        key = (row["file_name"], row["line_no"])
+        seen[key] = seen.get(key, 0) + 1
+        year = file_year(row["file_name"])
+        m = re.search(r"(\d)\d{4}\.pl$", row["file_name"])
+        seg = int(m.group(1)) if m else None
+        parts = row["record"].split("|" if year == 2020 else ",")
+        out = []
+        if year not in (2000, 2010, 2020):
+            out.append("unknown_year")
+        elif seg in (1, 2, 3) and len(parts) < segment_field_count(seg, year):
+            out.append("short_line")
+        if any(bad(p) for p in parts[4:]):
+            out.append("bad_number")
+        if any(p.strip(" ") == "" for p in parts[5:]):
+            out.append("blank_count")
+        n = _number(parts[4]) if len(parts) > 4 else None
+        if n is not None and n != row["line_no"]:
+            out.append("logrecno_mismatch")
+        found.update(("segment_lines", *key, r) for r in out)
+    found.update(("segment_lines", *k, "duplicate") for k, c in seen.items() if c > 1)
+    return found

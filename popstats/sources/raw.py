@@ -152,10 +152,11 @@ def scan_segment(segment_lines: DataFrame) -> DataFrame:
         for i, name in enumerate(SEGMENT_LINK_FIELDS[:4])
     ]
     offset = len(SEGMENT_LINK_FIELDS)
-    values = F.transform(
-        F.sequence(F.lit(1), F.size(F.col("_names"))),
-        lambda i: F.trim(F.try_element_at(parts, i + F.lit(offset))).try_cast("bigint"),
-    )
+    # The cells follow the link fields in layout order: slice exactly as many
+    # fields as the layout names and cast them in one array cast. A short line
+    # yields a shorter array, which arrays_zip pads with NULLs. Everything
+    # here is a native expression, so the parse keeps whole-stage codegen.
+    values = F.slice(parts, F.lit(offset + 1), F.size(F.col("_names"))).try_cast("array<bigint>")
     with_names = base.withColumn("_names", names)
     return with_names.select(
         "file_name",
@@ -164,7 +165,7 @@ def scan_segment(segment_lines: DataFrame) -> DataFrame:
         "segment",
         *link,
         cell_value(parts, offset).alias("LOGRECNO"),
-        F.when(F.col("_names").isNotNull(), F.map_from_arrays(F.col("_names"), values)).alias("cells"),
+        F.when(F.col("_names").isNotNull(), F.map_from_entries(F.arrays_zip(F.col("_names"), values))).alias("cells"),
     )
 
 

@@ -73,14 +73,20 @@ def county_population_quantiles(
     below = joined.groupBy("t_year", "quantile", "k").agg(
         F.count(F.when(F.col("v") < F.col("lo"), F.lit(1))).alias("below")
     )
-    inside = joined.where((F.col("v") >= F.col("lo")) & (F.col("v") <= F.col("hi"))).select(
-        "t_year", "quantile", "v"
+    # Values inside the bracket are counted per distinct value first (a
+    # partial aggregate before the shuffle), so a value repeated by a third of
+    # all rows is one row here. The distinct values inside a bracket span at
+    # most a few n / accuracy ranks, which bounds the running sum below.
+    inside = (
+        joined.where((F.col("v") >= F.col("lo")) & (F.col("v") <= F.col("hi")))
+        .groupBy("t_year", "quantile", "v")
+        .agg(F.count(F.lit(1)).alias("_c"))
     )
+    running = Window.partitionBy("t_year", "quantile").orderBy("v").rowsBetween(Window.unboundedPreceding, 0)
     ranked = inside.join(below, ["t_year", "quantile"]).withColumn(
-        "_pos",
-        F.row_number().over(Window.partitionBy("t_year", "quantile").orderBy("v")) + F.col("below"),
+        "_upto", F.sum("_c").over(running) + F.col("below")
     )
-    answer = ranked.where(F.col("_pos") == F.col("k"))
+    answer = ranked.where((F.col("_upto") - F.col("_c") < F.col("k")) & (F.col("k") <= F.col("_upto")))
     return answer.select(
         F.col("t_year").alias("year"), F.col("quantile").cast("double").alias("quantile"), F.col("v").alias("value")
     )

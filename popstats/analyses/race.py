@@ -19,6 +19,7 @@ from popstats.layouts import (
     HISPANIC_ADULTS_CELL,
     LEVEL_METRO,
     LEVEL_METRO_STATE_PART,
+    LEVEL_TRACT,
     LEVEL_VOTING_DISTRICT,
     NON_HISPANIC_ADULT_CELLS,
     NON_HISPANIC_RACE_CELLS,
@@ -354,6 +355,39 @@ voting_age_population_job = on_tables(voting_age_population, AREA_COUNTS)
 group_leaders_job = on_tables(group_leaders, AREA_COUNTS)
 majority_minority_counties_job = on_tables(majority_minority_counties, AREA_COUNTS)
 dominant_group_by_county_job = on_tables(dominant_group_by_county, AREA_COUNTS)
+def tract_diversity_change(area: DataFrame, k: int = 3) -> DataFrame:
+    """The k tracts of each county whose diversity index moved most from 2010 to 2020.
+
+    Tracts are matched across the two censuses by their (STATE, COUNTY,
+    TRACT) codes, so a tract must have a record with all three codes in both
+    years; a renumbered tract is not matched. Group counts are summed per
+    tract and year in one partial aggregate, the index is computed from the
+    sums, and the per-county selection keeps only k rows per task before
+    its shuffle, so a county with very many tracts costs no single task more
+    than its share.
+    """
+    cells = ["P0010001", *GROUP_CELLS]
+    recs = level_records(area, LEVEL_TRACT, ["STATE", "COUNTY", "TRACT", *cells], F.col("YEAR").isin(2010, 2020)).where(
+        F.col("STATE").isNotNull() & F.col("COUNTY").isNotNull() & F.col("TRACT").isNotNull()
+    )
+    sums = recs.groupBy(
+        F.col("STATE").alias("state"), F.col("COUNTY").alias("county"), F.col("TRACT").alias("tract")
+    ).agg(*[F.sum(F.when(F.col("YEAR") == y, F.col(c))).alias(f"{c}_{y}") for y in (2010, 2020) for c in cells])
+
+    def index(year: int) -> Column:
+        return diversity_index([f"{c}_{year}" for c in GROUP_CELLS], f"P0010001_{year}")
+
+    scored = sums.select("state", "county", "tract", index(2010).alias("diversity_2010"), index(2020).alias("diversity_2020"))
+    changed = scored.where(F.col("diversity_2010").isNotNull() & F.col("diversity_2020").isNotNull()).withColumn(
+        "change", F.col("diversity_2020") - F.col("diversity_2010")
+    )
+    best = top_k_per_group(changed, k, ["state", "county"], [F.abs(F.col("change")).desc(), F.col("tract").asc()])
+    return best.select(
+        "state", "county", F.col("rank").cast("int"), "tract", "diversity_2010", "diversity_2020", "change"
+    )
+
+
 state_diversity_index_job = on_tables(state_diversity_index, AREA_COUNTS)
 diversity_change_top10_job = on_tables(diversity_change_top10, AREA_COUNTS)
 minor_share_by_county_job = on_tables(minor_share_by_county, AREA_COUNTS)
+tract_diversity_change_job = on_tables(tract_diversity_change, AREA_COUNTS)

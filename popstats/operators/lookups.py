@@ -32,7 +32,9 @@ def state_lookup(state_codes: DataFrame) -> DataFrame:
             F.col("stusab").alias("lk_stusab"),
             F.trim(F.col("state_name")).alias("lk_state_name"),
         )
-        .where(F.col("lk_state_int").isNotNull())
+        # Two-digit codes only: this is what bounds the lookup to
+        # MAX_STATE_CODES rows and makes it safe to broadcast.
+        .where(F.col("lk_state_int").between(0, MAX_STATE_CODES - 1))
         .dropDuplicates(["lk_state_int"])
     )
 

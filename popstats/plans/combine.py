@@ -25,21 +25,25 @@ LINK_KEY = ["year", "STUSAB", "LOGRECNO", "FILEID"]
 TABLE_KEY = ["YEAR", "STUSAB", "LOGRECNO"]
 
 
-def allowlist_entries(column_allowlist: DataFrame) -> list[str]:
-    """Allow-list entries in line order, surrounding spaces removed, first occurrence kept.
+def allowlist_entries(column_allowlist: DataFrame, known: Iterable[str] | None = None) -> list[str]:
+    """Allow-list entries naming a known column, in line order, first occurrence kept.
 
-    The allow-list is a short, fixed list of column names; reading it on the
-    driver is reading configuration, not data.
+    Entries lose surrounding spaces and must name a column exactly (case
+    matters); ``known`` defaults to every field the raw readers produce.
+    Matching and de-duplication run on the executors, so the driver
+    receives at most one row per known column however long the list is.
     """
-    rows = column_allowlist.orderBy("line_no").select("entry").collect()
-    entries: list[str] = []
-    for row in rows:
-        if row["entry"] is None:
-            continue
-        name = row["entry"].strip(" ")
-        if name and name not in entries:
-            entries.append(name)
-    return entries
+    names = list(dict.fromkeys(known if known is not None else parsed_field_names()))
+    firsts = (
+        column_allowlist.select(F.trim(F.col("entry")).alias("name"), "line_no")
+        .where(F.col("name").isin(*names))
+        .groupBy("name")
+        .agg(F.min("line_no").alias("first_line"))
+        .collect()
+    )
+    # Entries without a line number sort first, as in an ascending sort.
+    ordered = sorted(firsts, key=lambda r: (r["first_line"] is not None, r["first_line"] or 0, r["name"]))
+    return [r["name"] for r in ordered]
 
 
 def parsed_field_names() -> list[str]:

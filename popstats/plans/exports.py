@@ -53,7 +53,7 @@ def project_allowlist(area: DataFrame, column_allowlist: DataFrame) -> DataFrame
     Entries are trimmed and matched exactly (case matters); a repeated entry
     keeps its first position.
     """
-    matched = [e for e in allowlist_entries(column_allowlist) if e in area.columns]
+    matched = allowlist_entries(column_allowlist, area.columns)
     kept = area.select(*matched)
     types = {f.name: f.dataType for f in kept.schema.fields}
     text = [c for c in matched if isinstance(types[c], StringType)]

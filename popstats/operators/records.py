@@ -8,7 +8,8 @@ one copy per key is kept before anything is summed.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+import functools
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -71,3 +72,12 @@ def counties(area: DataFrame, columns: Iterable[str], where=None) -> DataFrame:
 def states(area: DataFrame, columns: Iterable[str], where=None) -> DataFrame:
     """Distinct state records (level 040) with the needed columns."""
     return level_records(area, "040", columns, where)
+
+
+def stack_by_name(frames: Sequence[DataFrame]) -> DataFrame:
+    """Stack tables by column name, repeats kept; a column some tables lack is NULL there.
+
+    Census years publish different columns (2000 has no housing cells), so
+    yearly tables are combined by name rather than by position.
+    """
+    return functools.reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)

@@ -41,3 +41,12 @@ def on_tables(fn: Callable[..., DataFrame], *names: str) -> Callable[[SparkSessi
     job.__qualname__ = job.__name__
     job.__doc__ = f"Run ``{fn.__name__}`` on the tables {', '.join(names)} of the folder ``root``.\n\n{fn.__doc__ or ''}"
     return job
+
+
+def read_csv_lookup(spark: SparkSession, path: str) -> DataFrame:
+    """Read a lookup delivered as a header CSV, every column as text.
+
+    No type inference: codes such as '01' or '007' keep their leading zeros,
+    and joins compare codes as the facts store them.
+    """
+    return spark.read.option("header", True).option("inferSchema", False).option("encoding", "UTF-8").csv(path)

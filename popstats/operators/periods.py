@@ -45,8 +45,13 @@ def with_pct_changes(
 def with_delta(
     df: DataFrame, keys: Sequence[str], period: str, measure: str, out: str, first: int | None = 0
 ) -> DataFrame:
-    """Add ``out`` = measure - previous measure; ``first`` fills the first period."""
-    delta = F.col(measure) - F.lag(measure, 1).over(_window(keys, period))
+    """Add ``out`` = measure - previous measure; ``first`` fills the area's first period.
+
+    Only the first period is filled: a NULL measure in a later period (not
+    published) still gives a NULL difference.
+    """
+    w = _window(keys, period)
+    delta = F.col(measure) - F.lag(measure, 1).over(w)
     if first is not None:
-        delta = F.coalesce(delta, F.lit(first))
+        delta = F.when(F.row_number().over(w) == 1, F.lit(first)).otherwise(delta)
     return df.withColumn(out, delta)

@@ -387,7 +387,47 @@ def tract_diversity_change(area: DataFrame, k: int = 3) -> DataFrame:
     )
 
 
+def county_age_structure_change(area: DataFrame) -> DataFrame:
+    """Change of each county's adult share from 2010 to 2020, beside its state's change.
+
+    The adult share is adults (P0030001) over total population (P0010001).
+    Counties are matched across censuses by (STATE, COUNTY) and need a
+    share in both years. The state's shares come from all of its county
+    records of each year, summed in a small aggregate that is joined back
+    on the state code, so no state's counties are gathered in one task.
+    """
+    cells = ["P0010001", "P0030001"]
+    recs = counties(area, ["STATE", "COUNTY", *cells], F.col("YEAR").isin(2010, 2020)).where(
+        F.col("STATE").isNotNull() & F.col("COUNTY").isNotNull()
+    )
+    year_sums = [F.sum(F.when(F.col("YEAR") == y, F.col(c))).alias(f"{c}_{y}") for y in (2010, 2020) for c in cells]
+    per_county = recs.groupBy(F.col("STATE").alias("state"), F.col("COUNTY").alias("county")).agg(*year_sums)
+    per_state = per_county.groupBy(F.col("state").alias("s_state")).agg(
+        *[F.sum(f"{c}_{y}").alias(f"s_{c}_{y}") for y in (2010, 2020) for c in cells]
+    )
+
+    def share(prefix: str, year: int) -> Column:
+        return ratio(f"{prefix}P0030001_{year}", f"{prefix}P0010001_{year}")
+
+    scored = per_county.select(
+        "state", "county", share("", 2010).alias("adult_share_2010"), share("", 2020).alias("adult_share_2020")
+    ).where(F.col("adult_share_2010").isNotNull() & F.col("adult_share_2020").isNotNull())
+    states_scored = per_state.select("s_state", (share("s_", 2020) - share("s_", 2010)).alias("state_change"))
+    joined = scored.join(states_scored, scored["state"] == states_scored["s_state"], "left")
+    change = F.col("adult_share_2020") - F.col("adult_share_2010")
+    return joined.select(
+        "state",
+        "county",
+        "adult_share_2010",
+        "adult_share_2020",
+        change.alias("change"),
+        "state_change",
+        (change - F.col("state_change")).alias("change_vs_state"),
+    )
+
+
 state_diversity_index_job = on_tables(state_diversity_index, AREA_COUNTS)
 diversity_change_top10_job = on_tables(diversity_change_top10, AREA_COUNTS)
 minor_share_by_county_job = on_tables(minor_share_by_county, AREA_COUNTS)
 tract_diversity_change_job = on_tables(tract_diversity_change, AREA_COUNTS)
+county_age_structure_change_job = on_tables(county_age_structure_change, AREA_COUNTS)

@@ -179,7 +179,10 @@ def validate_raw_lines(
 
     The reasons are written first; the clean lines are the raw lines without
     a quarantined (file_name, line_no), found with an anti join against the
-    written reasons. Returns the quarantine reasons read back.
+    written reasons. Because the reasons are read back from files of known
+    size, the planner broadcasts them while they are small and the raw lines
+    are never shuffled; when many lines are flagged the anti join becomes a
+    sort-merge join instead. Returns the quarantine reasons read back.
     """
     write_parquet(raw_line_reasons(geo_lines, segment_lines), f"{quarantine_path}/reasons")
     flagged = spark.read.parquet(f"{quarantine_path}/reasons").select("table", "file_name", "line_no").distinct()

@@ -44,35 +44,47 @@ def segment_number(file_name: Column | str = "file_name") -> Column:
     return F.when(digit != "", digit.cast("int"))
 
 
-def _blank_to_null(text: Column, strip: bool) -> Column:
-    value = F.trim(text) if strip else text
-    return F.when(value != "", value)
+# Field expressions are written as SQL text and parsed once per field by
+# ``F.expr``: a wide layout then costs one call into the JVM per field while
+# the plan is built, instead of one per operator. The result is the same
+# native expression tree.
 
 
-def _as_number(text: Column) -> Column:
-    """Whole number of a trimmed field; NULL when blank or not a number."""
-    return F.trim(text).try_cast("bigint")
+def _sql_text(raw: str, strip: bool) -> str:
+    """A text field; NULL when blank (after removing surrounding spaces if ``strip``)."""
+    return f"nullif(trim({raw}), '')" if strip else f"nullif({raw}, '')"
 
 
-def _fixed_field(text: Column, start: int, width: int) -> Column:
-    # substring past the end of a short line is '', which becomes NULL.
-    return F.substring(text, start, width)
+def _sql_number(raw: str) -> str:
+    """A whole number; the cast ignores surrounding whitespace, and blank or non-numeric text is NULL."""
+    return f"try_cast({raw} AS BIGINT)"
 
 
-def geo_field(name: str, year: Column, text: Column, parts: Column, strip_delimited: bool = False) -> Column:
-    """One geography field for any year, typed: numbers as bigint, codes and names as text."""
+def _sql_part(position: int, parts: str = "_parts") -> str:
+    """The field at a 1-based position of a split line; NULL beyond its end."""
+    return f"try_element_at({parts}, {position})"
+
+
+def geo_field(name: str, strip_delimited: bool = False) -> Column:
+    """One geography field for any year, typed: numbers as bigint, codes and names as text.
+
+    Reads the columns ``year``, ``_text`` (the decoded line) and ``_parts``
+    (the split 2020 line) of ``decoded_geo_lines``. Fixed-width fields lose
+    surrounding spaces; a field past the end of a short line is ''.
+    """
     pos2000, pos2010, pos2020 = GEO_FIELDS[name]
     numeric = name in GEO_NUMERIC
 
-    def finish(raw: Column, strip: bool) -> Column:
-        return _as_number(raw) if numeric else _blank_to_null(raw, strip)
+    def finish(raw: str, strip: bool) -> str:
+        return _sql_number(raw) if numeric else _sql_text(raw, strip)
 
-    expr = F.when(year == 2020, finish(F.try_element_at(parts, F.lit(pos2020)), strip_delimited))
+    branches = [f"WHEN year = 2020 THEN {finish(_sql_part(pos2020), strip_delimited)}"]
     if pos2010 is not None:
-        expr = expr.when(year == 2010, finish(_fixed_field(text, *pos2010), True))
+        branches.append(f"WHEN year = 2010 THEN {finish(f'substring(_text, {pos2010[0]}, {pos2010[1]})', True)}")
     if pos2000 is not None:
-        expr = expr.when(year == 2000, finish(_fixed_field(text, *pos2000), True))
-    return expr.cast("bigint" if numeric else "string").alias(name)
+        branches.append(f"WHEN year = 2000 THEN {finish(f'substring(_text, {pos2000[0]}, {pos2000[1]})', True)}")
+    kind = "BIGINT" if numeric else "STRING"
+    return F.expr(f"CAST(CASE {' '.join(branches)} END AS {kind})").alias(name)
 
 
 def decoded_geo_lines(geo_lines: DataFrame) -> DataFrame:
@@ -91,13 +103,11 @@ def scan_geo(geo_lines: DataFrame, fields: list[str] | None = None, strip_delimi
     end of a short line are NULL. Fields a year lacks are NULL.
     """
     fields = fields or GEO_COLUMNS
-    decoded = decoded_geo_lines(geo_lines)
-    year, text, parts = F.col("year"), F.col("_text"), F.col("_parts")
-    return decoded.select(
+    return decoded_geo_lines(geo_lines).select(
         "file_name",
         "line_no",
         "year",
-        *[geo_field(name, year, text, parts, strip_delimited) for name in fields],
+        *[geo_field(name, strip_delimited) for name in fields],
     )
 
 
@@ -122,20 +132,23 @@ def segment_parts(segment_lines: DataFrame) -> DataFrame:
     )
 
 
-def _layout_names(segment: Column, year: Column) -> Column:
-    """Cell names of the line's layout as an array literal; NULL for an unknown layout."""
-    expr = None
+def _layout_names() -> Column:
+    """Cell names of the line's layout (from ``segment`` and ``year``) as an array; NULL for an unknown layout."""
+    branches = []
     for seg in (1, 2, 3):
         for yr in YEARS:
-            cond = (segment == seg) & (year == yr)
-            names = F.array(*[F.lit(n) for n in segment_cells(seg, yr)])
-            expr = F.when(cond, names) if expr is None else expr.when(cond, names)
-    return expr
+            names = ", ".join(f"'{n}'" for n in segment_cells(seg, yr))
+            branches.append(f"WHEN segment = {seg} AND year = {yr} THEN array({names})")
+    return F.expr(f"CASE {' '.join(branches)} END")
 
 
-def cell_value(parts: Column, position: int) -> Column:
+def cell_value(position: int, parts: str = "_parts") -> Column:
     """A count cell at a 1-based field position: bigint, NULL when blank, absent or not a number."""
-    return _as_number(F.try_element_at(parts, F.lit(position)))
+    return F.expr(_sql_number(_sql_part(position, parts)))
+
+
+def _link_text(position: int) -> Column:
+    return F.expr(_sql_text(_sql_part(position), True))
 
 
 def scan_segment(segment_lines: DataFrame) -> DataFrame:
@@ -145,26 +158,21 @@ def scan_segment(segment_lines: DataFrame) -> DataFrame:
     are blank or missing from a short line map to NULL.
     """
     base = segment_parts(segment_lines)
-    parts = F.col("_parts")
-    names = _layout_names(F.col("segment"), F.col("year"))
-    link = [
-        _blank_to_null(F.try_element_at(parts, F.lit(i + 1)), True).alias(name)
-        for i, name in enumerate(SEGMENT_LINK_FIELDS[:4])
-    ]
+    link = [_link_text(i + 1).alias(name) for i, name in enumerate(SEGMENT_LINK_FIELDS[:4])]
     offset = len(SEGMENT_LINK_FIELDS)
     # The cells follow the link fields in layout order: slice exactly as many
     # fields as the layout names and cast them in one array cast. A short line
     # yields a shorter array, which arrays_zip pads with NULLs. Everything
     # here is a native expression, so the parse keeps whole-stage codegen.
-    values = F.slice(parts, F.lit(offset + 1), F.size(F.col("_names"))).try_cast("array<bigint>")
-    with_names = base.withColumn("_names", names)
+    values = F.slice(F.col("_parts"), F.lit(offset + 1), F.size(F.col("_names"))).try_cast("array<bigint>")
+    with_names = base.withColumn("_names", _layout_names())
     return with_names.select(
         "file_name",
         "line_no",
         "year",
         "segment",
         *link,
-        cell_value(parts, offset).alias("LOGRECNO"),
+        cell_value(offset).alias("LOGRECNO"),
         F.when(F.col("_names").isNotNull(), F.map_from_entries(F.arrays_zip(F.col("_names"), values))).alias("cells"),
     )
 
@@ -174,26 +182,32 @@ def segment_records(segment_lines: DataFrame, segment: int, cells: list[str]) ->
 
     Only the requested cells are cut, so a build that keeps a few columns
     never materialises the other cells. A cell the line's year does not
-    publish (H001 in 2000) is NULL.
+    publish (H001 in 2000) is NULL, as is every cell of a line of an
+    unknown year. Years that place a cell at the same position share one
+    branch.
     """
     base = segment_parts(segment_lines).where(F.col("segment") == segment)
-    parts = F.col("_parts")
     offset = len(SEGMENT_LINK_FIELDS)
     cols = []
     for cell in cells:
-        per_year = None
+        years_at: dict[int, list[int]] = {}
         for yr in YEARS:
             layout = segment_cells(segment, yr)
-            value = cell_value(parts, offset + layout.index(cell) + 1) if cell in layout else F.lit(None)
-            per_year = F.when(F.col("year") == yr, value) if per_year is None else per_year.when(F.col("year") == yr, value)
-        cols.append(per_year.cast("bigint").alias(cell))
+            if cell in layout:
+                years_at.setdefault(offset + layout.index(cell) + 1, []).append(yr)
+        branches = " ".join(
+            f"WHEN year IN ({', '.join(map(str, yrs))}) THEN {_sql_number(_sql_part(pos))}"
+            for pos, yrs in years_at.items()
+        )
+        expr = f"CASE {branches} END" if branches else "NULL"
+        cols.append(F.expr(f"CAST({expr} AS BIGINT)").alias(cell))
     return base.select(
         "file_name",
         "line_no",
         "year",
-        _blank_to_null(F.try_element_at(parts, F.lit(1)), True).alias("FILEID"),
-        _blank_to_null(F.try_element_at(parts, F.lit(2)), True).alias("STUSAB"),
-        cell_value(parts, offset).alias("LOGRECNO"),
+        _link_text(1).alias("FILEID"),
+        _link_text(2).alias("STUSAB"),
+        cell_value(offset).alias("LOGRECNO"),
         *cols,
     )
 

@@ -10,7 +10,7 @@ three shuffles, and no key that a single large state could pin to one task.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -100,6 +100,15 @@ def link_records(geo_lines: DataFrame, segment_lines: DataFrame, kept: list[str]
     return joined.select(*out)
 
 
+def level_order(kept: Sequence[str]) -> list[str]:
+    """Row order inside each written file: by summary level, then record number.
+
+    Analyses filter on one level; with the rows of a level together, the
+    Parquet row groups of other levels are skipped by their statistics.
+    """
+    return [c for c in ("SUMLEV", "LOGRECNO") if c in kept]
+
+
 def combined_view(table: DataFrame, kept: list[str]) -> DataFrame:
     """The combined table as (YEAR, STUSAB, LOGRECNO, fields, cells) maps for comparison.
 
@@ -144,7 +153,7 @@ def build_combined(
     never duplicates rows. Returns the kept columns in allow-list order.
     """
     kept = kept_columns(allowlist_entries(column_allowlist))
-    write_partitioned(link_records(geo_lines, segment_lines, kept), output_path)
+    write_partitioned(link_records(geo_lines, segment_lines, kept), output_path, cluster_by=level_order(kept))
     return kept
 
 
@@ -203,7 +212,7 @@ def load_slices(
         segment_files.extend(seg_files)
     geo = geo_lines.where(F.col("file_name").isin(*geo_files))
     segs = segment_lines.where(F.col("file_name").isin(*segment_files))
-    write_partitioned(link_records(geo, segs, kept), table_path)
+    write_partitioned(link_records(geo, segs, kept), table_path, cluster_by=level_order(kept))
 
 
 def load_slice(

@@ -18,17 +18,25 @@ def write_parquet(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     df.write.mode(mode).parquet(path)
 
 
-def write_partitioned(df: DataFrame, path: str, by: Sequence[str] = ("YEAR", "STUSAB")) -> None:
+def write_partitioned(
+    df: DataFrame, path: str, by: Sequence[str] = ("YEAR", "STUSAB"), cluster_by: Sequence[str] = ()
+) -> None:
     """Write Parquet folders by ``by``; only the partitions present in ``df`` are replaced.
 
     Rows are clustered by the partition columns with a ``rebalance`` hint:
     adaptive execution then splits a folder holding a large share of the
     rows (one big state) over several tasks and merges small folders, so
-    file sizes stay even and each task writes few folders.
+    file sizes stay even and each task writes few folders. ``cluster_by``
+    orders the rows inside each file, so Parquet row-group statistics on
+    those columns become narrow and a filter pushed into a later scan skips
+    whole row groups. That sort also satisfies the writer's own ordering on
+    the partition columns, so it takes the place of the writer's sort.
     """
+    clustered = df.hint("rebalance", *by)
+    if cluster_by:
+        clustered = clustered.sortWithinPartitions(*by, *cluster_by)
     (
-        df.hint("rebalance", *by)
-        .write.mode("overwrite")
+        clustered.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*by)
         .parquet(path)

@@ -19,7 +19,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from popstats.plans.combine import allowlist_entries, combined_view, kept_columns, link_records, read_combined
+from popstats.plans.combine import (
+    allowlist_entries,
+    combined_view,
+    kept_columns,
+    level_order,
+    link_records,
+    read_combined,
+)
 from popstats.session import fresh_output
 from popstats.sources.raw import file_year
 from popstats.sources.sinks import write_partitioned
@@ -62,7 +69,7 @@ def rebuild_slices(
     segs = lines.where(F.col("kind") == "segment").select(
         "file_name", "line_no", F.col("segment_record").alias("record")
     )
-    write_partitioned(link_records(geo, segs, kept), table_path)
+    write_partitioned(link_records(geo, segs, kept), table_path, cluster_by=level_order(kept))
 
 
 def run_ingest(

@@ -89,3 +89,17 @@ def test_segment_before_geography_links_later(spark, data_dir):
     ingest.rebuild_slices(spark, staging, table, kept, [(year, stusab)])
     expected = {k: v for k, v in brute.build_combined(root, kept).items() if k[0] == year and k[1] == stusab}
     assert expected and table_rows(combine.read_combined(spark, table), kept) == expected
+
+
+def test_written_files_are_ordered_by_level(spark, data_dir):
+    import pyarrow.parquet as pq
+
+    root = os.path.join(data_dir, "sf0.01")
+    out = os.path.join(tempfile.mkdtemp(prefix="build-"), "combined")
+    build(spark, root, out)
+    files = glob.glob(f"{out}/YEAR=*/STUSAB=*/*.parquet")
+    assert files
+    for path in files:
+        rows = pq.read_table(path, columns=["SUMLEV", "LOGRECNO"]).to_pylist()
+        keys = [(r["SUMLEV"], r["LOGRECNO"]) for r in rows]
+        assert keys == sorted(keys), path

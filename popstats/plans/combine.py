@@ -89,11 +89,12 @@ def link_records(geo_lines: DataFrame, segment_lines: DataFrame, kept: list[str]
             continue
         part = segment_records(segs, seg, cells).drop("file_name", "line_no").dropDuplicates(LINK_KEY)
         joined = joined.join(part, LINK_KEY, how)
+    present = set(joined.columns)
     out = []
     for name in kept:
         if name == "YEAR":
             out.append(F.col("year").cast("int").alias("YEAR"))
-        elif name in joined.columns:
+        elif name in present:
             out.append(F.col(name))
         else:
             out.append(F.lit(None).cast("string" if is_text_field(name) else "bigint").alias(name))

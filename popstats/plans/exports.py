@@ -38,7 +38,8 @@ def _typed_map(df: DataFrame, columns: list[str], kind: str) -> F.Column:
 
 def map_view(df: DataFrame, apart: Sequence[str], order: Sequence[str] | None = None) -> DataFrame:
     """``apart`` columns as they are, then ``fields`` (other text columns) and ``cells`` (other whole numbers)."""
-    names = [c for c in (order or df.columns) if c in df.columns and c not in apart]
+    present = df.columns
+    names = [c for c in (order or present) if c in present and c not in apart]
     types = {f.name: f.dataType for f in df.schema.fields}
     text = [c for c in names if isinstance(types[c], StringType)]
     numbers = [c for c in names if isinstance(types[c], (LongType, IntegerType))]

@@ -36,13 +36,15 @@ def without_blocks(df: DataFrame) -> DataFrame:
 def distinct_records(df: DataFrame) -> DataFrame:
     """One row per stored record (YEAR, STUSAB, LOGRECNO).
 
-    The promise that copies are identical makes any copy a valid
-    representative. The aggregate runs map-side first, so a key repeated
-    many times within a partition is collapsed before the shuffle; the
-    shuffle key is the fine-grained record key, so no state or level pins
-    one task.
+    Copies of a record share its key and are identical, so de-duplicating
+    whole rows keeps exactly one row per key. ``distinct`` over the
+    projected columns is a hash aggregate with a map-side partial step: a
+    record stored many times collapses before the shuffle, and the shuffle
+    key is the fine-grained record, so no state or level pins one task.
+    (Keeping the first of each text column by key instead would fall back
+    to a sort-based aggregate that sorts every row twice.)
     """
-    return df.dropDuplicates(list(RECORD_KEY))
+    return df.distinct()
 
 
 def level_records(

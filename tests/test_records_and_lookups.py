@@ -25,3 +25,18 @@ def test_csv_lookup_keeps_leading_zeros(spark):
     rows = read_csv_lookup(spark, path).collect()
     assert [tuple(r) for r in rows] == [("01", "AA", "Alpha"), ("007", "BB", " Beta ")]
     assert dict(read_csv_lookup(spark, path).dtypes) == {"state": "string", "stusab": "string", "state_name": "string"}
+
+
+def test_partition_codes_keep_leading_zeros_with_a_schema(spark):
+    from pyspark.sql.types import LongType, StringType, StructField, StructType
+
+    from popstats.sources.parquet import scan_dataset
+
+    path = os.path.join(tempfile.mkdtemp(prefix="parts-"), "by_state")
+    rows = spark.createDataFrame([("01", 5), ("72", 7)], "STATE string, POP100 bigint")
+    rows.write.partitionBy("STATE").parquet(path)
+    inferred = {r.STATE for r in scan_dataset(spark, path).collect()}
+    assert inferred == {1, 72}
+    schema = StructType([StructField("POP100", LongType()), StructField("STATE", StringType())])
+    kept = {(r.STATE, r.POP100) for r in scan_dataset(spark, path, schema).collect()}
+    assert kept == {("01", 5), ("72", 7)}

@@ -128,6 +128,35 @@ def urban_rural_population(area: DataFrame, level: str = LEVEL_COUNTY_URBAN_RURA
     )
 
 
+def state_urbanization_change(area: DataFrame, level: str = LEVEL_COUNTY_URBAN_RURAL) -> DataFrame:
+    """Urban share of each state's population per census and its change from the previous census.
+
+    Urban and rural populations are summed from the urban ('U') and rural
+    ('R') county parts; a side with no parts counts as 0, and the share is
+    NULL when both are 0 or absent. The previous census is the latest
+    earlier one the state has. The window runs on one row per state and
+    census, after the partial aggregate.
+    """
+    recs = level_records(area, level, ["UR", "POP100"], F.col("UR").isin("U", "R"))
+    sums = recs.groupBy(F.col("STUSAB").alias("stusab"), F.col("YEAR").alias("year")).agg(
+        F.sum(F.when(F.col("UR") == "U", F.col("POP100"))).alias("urban_population"),
+        F.sum(F.when(F.col("UR") == "R", F.col("POP100"))).alias("rural_population"),
+    )
+    urban = F.coalesce(F.col("urban_population"), F.lit(0))
+    total = urban + F.coalesce(F.col("rural_population"), F.lit(0))
+    shared = sums.withColumn("urban_share", ratio(urban, total))
+    with_prev = with_prior(shared, ["stusab"], "year", "urban_share", "prior_urban_share")
+    return with_prev.select(
+        "stusab",
+        "year",
+        "urban_population",
+        "rural_population",
+        "urban_share",
+        "prior_urban_share",
+        (F.col("urban_share") - F.col("prior_urban_share")).alias("share_change"),
+    )
+
+
 def urban_rural_vacancy(area: DataFrame, level: str = LEVEL_COUNTY_URBAN_RURAL) -> DataFrame:
     """Vacancy rate of housing in urban and rural parts per census."""
     recs = level_records(area, level, ["UR", "H0010001", "H0010003"], F.col("UR").isNotNull())
@@ -253,6 +282,7 @@ persons_per_housing_unit_job = on_tables(persons_per_housing_unit, AREA_COUNTS)
 county_housing_change_top10_job = on_tables(county_housing_change_top10, AREA_COUNTS)
 urban_rural_population_job = on_tables(urban_rural_population, AREA_COUNTS)
 urban_rural_vacancy_job = on_tables(urban_rural_vacancy, AREA_COUNTS)
+state_urbanization_change_job = on_tables(state_urbanization_change, AREA_COUNTS)
 metro_status_vacancy_job = on_tables(metro_status_vacancy, AREA_COUNTS)
 housing_vacancy_top10_job = on_tables(housing_vacancy_top10, AREA_COUNTS)
 urbanized_area_population_job = on_tables(urbanized_area_population, AREA_COUNTS)

@@ -234,4 +234,4 @@ def incremental_state_load_job(spark: SparkSession, root: str) -> DataFrame:
     kept = kept_columns(allowlist_entries(read_table(spark, root, COLUMN_ALLOWLIST)))
     table = fresh_output(spark, "combined_incremental")
     load_slices(geo, segs, kept, table, delivered_slices(geo, segs))
-    return combined_view(read_combined(spark, table).dropDuplicates(TABLE_KEY), kept)
+    return combined_view(read_combined(spark, table), kept)

@@ -14,10 +14,11 @@ from popstats.streaming.sources import read_stream
 
 
 def table_rows(df, kept):
-    return {
-        (r["YEAR"], r["STUSAB"], r["LOGRECNO"]): {c: r[c] for c in kept}
-        for r in df.select(*kept).collect()
-    }
+    """The table as {record key: row}; a key stored twice fails the test."""
+    rows = df.select(*kept).collect()
+    by_key = {(r["YEAR"], r["STUSAB"], r["LOGRECNO"]): {c: r[c] for c in kept} for r in rows}
+    assert len(by_key) == len(rows), "a record key is stored more than once"
+    return by_key
 
 
 def build(spark, root, out):

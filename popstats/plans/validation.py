@@ -263,8 +263,12 @@ COUNTY_SUFFIXES = ("county", "parish", "borough", "census area", "municipio", "m
 
 
 def normalized_name(name: Column) -> Column:
-    """Lower case, accents removed, punctuation to spaces, a trailing kind word removed."""
-    plain = F.lower(F.translate(name, ACCENTED, UNACCENTED))
+    """Lower case, accents removed, punctuation to spaces, a trailing kind word removed.
+
+    Lower-casing comes first, so an upper-case letter whose lower-case form
+    is in the accent table (such as 'Ÿ') is handled too.
+    """
+    plain = F.translate(F.lower(name), ACCENTED, UNACCENTED)
     plain = F.trim(F.regexp_replace(plain, r"[^a-z0-9]+", " "))
     suffix = "|".join(s.replace(" ", r"\s+") for s in COUNTY_SUFFIXES)
     return F.trim(F.regexp_replace(plain, rf"\s+({suffix})$", ""))

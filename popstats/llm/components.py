@@ -1,0 +1,37 @@
+"""Connected components of a graph stored as a table of links."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from popstats.llm.common import stored
+
+
+def connected_components(links: DataFrame, a: str, b: str) -> DataFrame:
+    """``node`` and ``root`` for every linked node that isn't itself a root.
+
+    ``root`` is the smallest node of the component. Each round ties the
+    neighbours of a node to the smallest among them, first the larger ones
+    and then the smaller ones, until every component is a star around its
+    root. The number of rounds grows with the logarithm of the longest path.
+    Only minima and links are shuffled, never a node's whole neighbourhood.
+    """
+    stars = stored(
+        links.where(F.col(a) != F.col(b))
+        .select(F.greatest(a, b).alias("node"), F.least(a, b).alias("root"))
+        .distinct(),
+        "links",
+    )
+    before = None
+    while (state := stars.select(F.count("*"), F.expr("bit_xor(xxhash64(node, root))")).first()) != before:
+        before = state
+        both = stars.union(stars.select(F.col("root"), F.col("node"))).toDF("node", "near")
+        low = both.groupBy("node").agg(F.min("near").alias("low")).withColumn("low", F.least("low", "node"))
+        larger = (
+            both.where("near > node").join(low, "node").select(F.col("near").alias("node"), F.col("low").alias("near"))
+        ).distinct()
+        low = larger.groupBy("node").agg(F.min("near").alias("low"))
+        smaller = larger.join(low, "node").where("near <> low").select(F.col("near").alias("node"), "low")
+        stars = stored(smaller.union(low).toDF("node", "root").distinct(), "links")
+    return stars

@@ -11,6 +11,7 @@ number of tokens of each document.
 
 from __future__ import annotations
 
+import functools
 import os
 import re
 import uuid
@@ -47,9 +48,18 @@ class WordTokenizer:
         self.known: dict[bytes, bytes] = {}
         self.limit = limit
 
-    def encode(self, texts: list[bytes]) -> list[bytes]:
-        """The ids of each text as packed integers of ``dtype``."""
-        split = [x.split() for x in texts]
+    def encode(self, texts: list[bytes]) -> Iterator[bytes]:
+        """The ids of each text as packed integers of ``dtype``, worked out for some texts at a time."""
+        some, size = [], 0
+        for text in texts:
+            some.append(text.split())
+            size += len(text)
+            if size > 2_000_000:
+                yield from self.joined(some)
+                some, size = [], 0
+        yield from self.joined(some)
+
+    def joined(self, split: list[list[bytes]]) -> list[bytes]:
         known = self.known
         if len(known) > self.limit:
             known.clear()
@@ -61,6 +71,12 @@ class WordTokenizer:
         return [b"".join(map(known.__getitem__, words)) for words in split]
 
 
+@functools.lru_cache(maxsize=1)
+def word_tokenizer(path: str) -> WordTokenizer:
+    """One tokenizer per worker process, so tasks share the words encoded before."""
+    return WordTokenizer(path)
+
+
 def open_folder(uri: str) -> tuple[fs.FileSystem, str]:
     """The file system and path of a folder named by a URI or a plain path."""
     return fs.FileSystem.from_uri(re.sub(r"^file:/(?!/)", "file:///", uri))
@@ -78,7 +94,7 @@ def write_token_files(
     """
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordTokenizer(tokenizer_path)
+        encoder = word_tokenizer(tokenizer_path)
         end = np.array([end_id], encoder.dtype).tobytes()
         shard = TaskContext.get().partitionId()
         system, path = open_folder(folder)
@@ -130,7 +146,8 @@ def write_token_files(
         .repartitionByRange("doc_id")
         .sortWithinPartitions("doc_id", "text")
     )
-    return [x.asDict() for x in ordered.mapInArrow(write, FILES).orderBy("shard").collect()]
+    # Sorted here and not by Spark, which would run the write twice to find the ranges of a sort.
+    return sorted((x.asDict() for x in ordered.mapInArrow(write, FILES).collect()), key=lambda x: x["shard"])
 
 
 def pa_schema(ddl: str) -> pa.Schema:

@@ -163,7 +163,7 @@ def low_branches(pages: DataFrame, least: float) -> DataFrame:
             arrays = [pa.array([r[i] for r in rows], t) for i, t in enumerate(types)]
             yield pa.record_batch(arrays, ["page_id", "host", "path", "content"])
 
-    nodes = pages.mapInArrow(contents, "page_id long, host string, path string, content long")
+    nodes = stored(pages.mapInArrow(contents, "page_id long, host string, path string, content long"), "style_nodes")
     counts = nodes.groupBy("host", "path", "content").count()
     n, spread = F.sum("count"), F.sum(F.col("count") * F.log2("count"))
     entropy = counts.groupBy("host", "path").agg((F.log2(n) - spread / n).alias("entropy"), n.alias("n"))

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from popstats.llm.common import DOCUMENTS, texts_as_bytes
+from popstats.llm.common import DOCUMENTS, stored, texts_as_bytes
 from popstats.sources.tables import read_table
 
 
@@ -164,6 +164,8 @@ def exact_duplicates(documents: DataFrame, trie_bytes: int = 64_000_000) -> Data
         .groupBy("digest")
         .agg(F.min("owner").alias("keep_id"), F.sum("copies").alias("group_size"))
     )
+    # Stored, so that Spark may split the join where one text has very many copies.
+    owners = stored(owners, "text_owners")
 
     def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -162,7 +162,8 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 4, distance: int
         "print", "first_id", F.coalesce("root", "print").alias("root")
     )
     smallest = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    known = rooted.join(smallest, "root").select("print", "component_id")
+    # Stored, so that Spark may split the join where one fingerprint has very many documents.
+    known = stored(rooted.join(smallest, "root").select("print", "component_id"), "near_duplicate_groups")
     return hashed.join(known, "print").select(
         "doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id"
     )

@@ -14,33 +14,40 @@ from popstats.functions.measures import sum_all
 from popstats.layouts import LEVEL_COUNTY, LEVEL_STATE, RACE_GROUPS, RECORD_KEY, YEARS
 from popstats.operators.lookups import without_county_names
 from popstats.operators.records import at_levels, counties, distinct_records
+from popstats.session import fresh_output
+from popstats.sources.sinks import materialize
 from popstats.sources.tables import AREA_COUNTS, COUNTY_NAMES, on_tables
 
 
 def duplicate_record_audit(area: DataFrame) -> DataFrame:
     """Records (YEAR, STUSAB, LOGRECNO) stored more than once, and whether the copies are identical.
 
-    The smallest and largest whole row of each key are kept as aggregates
-    (partial on the map side), so a key with very many copies costs one
-    buffer per task instead of all of its rows in one place. Struct ordering
+    Keys are counted first, on the key columns alone. Only the rows of
+    repeated keys are then compared, by the smallest and largest whole row of
+    each key, so a key with very many copies costs one buffer per task. Struct ordering
     treats NULL fields as equal values, so "identical" means equal in every
     column with NULL equal to NULL.
     """
     others = [c for c in area.columns if c not in RECORD_KEY]
     row = F.struct(*others)
-    grouped = area.groupBy(*RECORD_KEY).agg(
-        F.count(F.lit(1)).alias("copies"), F.min(row).alias("_lo"), F.max(row).alias("_hi")
-    )
-    return grouped.where(F.col("copies") > 1).select(
+    repeated = area.groupBy(*RECORD_KEY).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") > 1)
+    # Stored, as a small table is then joined without moving the records.
+    spark = area.sparkSession
+    repeated = materialize(spark, repeated, fresh_output(spark, "repeated_records"))
+    same = F.lit(True)
+    for name in RECORD_KEY:
+        same &= F.col(name).eqNullSafe(F.col(f"_{name}"))
+    rows = area.join(repeated.select(*[F.col(c).alias(f"_{c}") for c in RECORD_KEY], "copies"), same)
+    grouped = rows.groupBy(*RECORD_KEY, "copies").agg(F.min(row).alias("_lo"), F.max(row).alias("_hi"))
+    return grouped.select(
         *RECORD_KEY, "copies", F.col("_lo").eqNullSafe(F.col("_hi")).alias("identical")
     )
 
 
 def level_profile(area: DataFrame) -> DataFrame:
     """Stored rows, distinct records, population and missing populations per year and level."""
-    per_record = area.groupBy(*RECORD_KEY).agg(
-        F.count(F.lit(1)).alias("copies"), F.first("SUMLEV").alias("SUMLEV"), F.first("POP100").alias("POP100")
-    )
+    # Copies of a record are identical, so level and population may be part of its key.
+    per_record = area.groupBy(*RECORD_KEY, "SUMLEV", "POP100").agg(F.count(F.lit(1)).alias("copies"))
     out = per_record.groupBy("YEAR", "SUMLEV").agg(
         F.sum("copies").alias("rows"),
         F.count(F.lit(1)).alias("records"),

@@ -11,12 +11,13 @@ from __future__ import annotations
 import math
 from decimal import Decimal
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from popstats.layouts import RACE_GROUPS
 from popstats.operators.records import counties
+from popstats.session import fresh_output
+from popstats.sources.sinks import materialize
 from popstats.sources.tables import AREA_COUNTS, on_tables
 
 QUANTILES = ("0.25", "0.5", "0.75", "0.9")
@@ -107,31 +108,18 @@ def approx_county_population_quantiles(
     )
 
 
-def approx_distinct_areas(area: DataFrame, relative_sd: float = 0.01, exact_below: int = 1000) -> DataFrame:
+def approx_distinct_areas(area: DataFrame, sketch_bits: int = 16) -> DataFrame:
     """Approximate distinct (STUSAB, LOGRECNO) areas per census year and level.
 
-    A HyperLogLog sketch per group gives estimates within a few tenths of a
-    percent. Groups whose estimate is small are then counted exactly, so
-    small counts are never off by a hash collision.
+    One HyperLogLog sketch of ``2 ** sketch_bits`` registers per group. It is
+    exact while a group has few areas and within a percent beyond that.
     """
-    pairs = area.select("YEAR", "SUMLEV", "STUSAB", "LOGRECNO").where(
-        F.col("STUSAB").isNotNull() & F.col("LOGRECNO").isNotNull()
-    )
-    estimates = pairs.groupBy("YEAR", "SUMLEV").agg(
-        F.approx_count_distinct(F.struct("STUSAB", "LOGRECNO"), relative_sd).alias("estimate")
-    )
-    small = estimates.where(F.col("estimate") <= exact_below).select("YEAR", "SUMLEV")
-    # At most one row per (year, level) pair: bounded by the level code list.
-    exact = (
-        pairs.join(F.broadcast(small), ["YEAR", "SUMLEV"], "left_semi")
-        .groupBy("YEAR", "SUMLEV")
-        .agg(F.count_distinct("STUSAB", "LOGRECNO").alias("exact"))
-    )
-    joined = estimates.join(exact, ["YEAR", "SUMLEV"], "left")
-    return joined.select(
-        F.col("YEAR").alias("year"),
-        F.col("SUMLEV").alias("sumlev"),
-        F.coalesce(F.col("exact"), F.col("estimate")).alias("areas"),
+    known = F.col("STUSAB").isNotNull() & F.col("LOGRECNO").isNotNull()
+    sketch = F.hll_sketch_agg(F.xxhash64("STUSAB", "LOGRECNO"), sketch_bits)
+    return (
+        area.where(known)
+        .groupBy(F.col("YEAR").alias("year"), F.col("SUMLEV").alias("sumlev"))
+        .agg(F.hll_sketch_estimate(sketch).alias("areas"))
     )
 
 
@@ -150,13 +138,14 @@ def _assignment(centers: list[list[float]]) -> F.Column:
     return F.least(*options).getField("i") if len(options) > 1 else options[0].getField("i")
 
 
-def county_race_clusters(area: DataFrame, k: int = 5, year: int = 2020, max_iterations: int = 100) -> DataFrame:
+def county_race_clusters(area: DataFrame, k: int = 5, year: int = 2020) -> DataFrame:
     """Group counties into k clusters by racial composition (Lloyd's k-means).
 
     Centers start at the points of the first k counties by (STATE, COUNTY).
     Each iteration is one Spark job: assignments are a column expression over
     the current k centers, and the new centers (k rows) come back to the
-    driver together with the number of changed assignments.
+    driver together with whether any assignment changed. It ends when none
+    does. The points are stored once and read by every iteration.
     """
     cells = [c for _, c in RACE_GROUPS]
     recs = counties(area, ["STATE", "COUNTY", "P0010001", *cells], F.col("YEAR") == year)
@@ -168,7 +157,9 @@ def county_race_clusters(area: DataFrame, k: int = 5, year: int = 2020, max_iter
         "STATE",
         "COUNTY",
         *[(F.col(c).cast("double") / F.col("P0010001").cast("double")).alias(s) for c, s in zip(cells, SHARE_COLS)],
-    ).persist(StorageLevel.MEMORY_AND_DISK)
+    )
+    spark = area.sparkSession
+    points = materialize(spark, points, fresh_output(spark, "county_race_points"))
 
     first = points.orderBy("STATE", "COUNTY").limit(k).collect()
     centers = [[row[s] for s in SHARE_COLS] for row in first]
@@ -179,7 +170,7 @@ def county_race_clusters(area: DataFrame, k: int = 5, year: int = 2020, max_iter
         ).limit(0)
 
     previous = None
-    for _ in range(max_iterations):
+    while True:
         current = _assignment(centers)
         stats = points.withColumn("_c", current)
         changed = (current != _assignment(previous)) if previous is not None else F.lit(True)

@@ -3,10 +3,7 @@
 Joins are on codes, never on names, and names are added last, after the
 facts have been aggregated down to one row per area.
 
-Broadcast policy: the state lookup has at most one row per two-digit state
-code (at most 100 rows after de-duplication), so it is broadcast explicitly.
-The county lookup grows with the number of counties, so it is joined without
-a hint: the planner broadcasts it only while its estimated size is under
+No lookup is broadcast by a hint: the planner broadcasts it only while its estimated size is under
 ``spark.sql.autoBroadcastJoinThreshold``, adaptive execution re-checks the
 real size at run time, and beyond that the join is a sort-merge join.
 """
@@ -18,10 +15,6 @@ from pyspark.sql import functions as F
 
 from popstats.functions.measures import as_int_code
 
-# A two-digit code has at most this many values; the bound that makes the
-# state lookup safe to broadcast.
-MAX_STATE_CODES = 100
-
 
 def state_lookup(state_codes: DataFrame) -> DataFrame:
     """One row per state code: ``lk_state_int``, ``lk_state``, ``lk_stusab``, ``lk_state_name`` (trimmed)."""
@@ -32,9 +25,7 @@ def state_lookup(state_codes: DataFrame) -> DataFrame:
             F.col("stusab").alias("lk_stusab"),
             F.trim(F.col("state_name")).alias("lk_state_name"),
         )
-        # Two-digit codes only: this is what bounds the lookup to
-        # MAX_STATE_CODES rows and makes it safe to broadcast.
-        .where(F.col("lk_state_int").between(0, MAX_STATE_CODES - 1))
+        .where(F.col("lk_state_int").isNotNull())
         .dropDuplicates(["lk_state_int"])
     )
 
@@ -65,7 +56,7 @@ def with_state_names(
     how: str = "left",
 ) -> DataFrame:
     """Attach the trimmed state name by state code (compared as integers)."""
-    lookup = F.broadcast(state_lookup(state_codes).select("lk_state_int", "lk_state_name"))
+    lookup = state_lookup(state_codes).select("lk_state_int", "lk_state_name")
     joined = facts.join(lookup, as_int_code(state_col) == F.col("lk_state_int"), how)
     return joined.withColumnRenamed("lk_state_name", name_col).drop("lk_state_int")
 

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -136,9 +137,12 @@ def combined_view(table: DataFrame, kept: list[str]) -> DataFrame:
     )
 
 
-def read_combined(spark: SparkSession, path: str) -> DataFrame:
-    """Read a combined table written by ``build_combined`` (YEAR and STUSAB from the folders)."""
-    return spark.read.option("basePath", path).parquet(path)
+def read_combined(spark: SparkSession, path: str, kept: Sequence[str] = ()) -> DataFrame:
+    """Read a combined table written by ``build_combined`` (YEAR and STUSAB from the folders).
+
+    The columns come in the order of ``kept``; without it, the folder columns come last.
+    """
+    return spark.read.option("basePath", path).parquet(path).select(*(kept or ["*"]))
 
 
 def build_combined(
@@ -168,7 +172,7 @@ def build_combined_job(spark: SparkSession, root: str) -> DataFrame:
         read_table(spark, root, COLUMN_ALLOWLIST),
         output,
     )
-    return combined_view(read_combined(spark, output), kept)
+    return combined_view(read_combined(spark, output, kept), kept)
 
 
 def slice_files(year: int, stusab: str) -> tuple[str, list[str]]:
@@ -202,7 +206,8 @@ def load_slices(
     The file-name filter is pushed into the Parquet scans of the raw lines,
     so only the files of these slices are read. Loading a slice twice leaves
     the table unchanged, and a load stopped midway publishes nothing, so it
-    can simply be run again.
+    can simply be run again. A slice in which nothing links any more is
+    replaced by an empty one.
     """
     if not slices:
         return
@@ -213,7 +218,37 @@ def load_slices(
         segment_files.extend(seg_files)
     geo = geo_lines.where(F.col("file_name").isin(*geo_files))
     segs = segment_lines.where(F.col("file_name").isin(*segment_files))
+    before = slice_data_files(geo_lines.sparkSession, table_path, slices)
     write_partitioned(link_records(geo, segs, kept), table_path, cluster_by=level_order(kept))
+    empty_stale_slices(geo_lines.sparkSession, table_path, slices, before)
+
+
+def slice_data_files(spark: SparkSession, table_path: str, slices: list[tuple[int, str]]) -> dict[str, tuple[int, str]]:
+    """The data files of some slices of a stored table, with the slice of each; none if there is no table yet."""
+    try:
+        table = read_combined(spark, table_path)
+    except AnalysisException as missing:
+        if missing.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
+        return {}
+    wanted = F.struct(F.col("YEAR").cast("int"), F.col("STUSAB").cast("string")).isin(
+        *[F.struct(F.lit(year), F.lit(stusab)) for year, stusab in slices]
+    )
+    files = table.where(wanted).select("YEAR", "STUSAB", "_metadata.file_path").distinct()
+    return {r["file_path"]: (r["YEAR"], r["STUSAB"]) for r in files.collect()}
+
+
+def empty_stale_slices(
+    spark: SparkSession, table_path: str, slices: list[tuple[int, str]], before: dict[str, tuple[int, str]]
+) -> None:
+    """Overwrite with no rows the slices whose files from before a load are still there.
+
+    A dynamic overwrite replaces only the folders that receive rows.
+    """
+    after = slice_data_files(spark, table_path, slices)
+    for year, stusab in {after[f] for f in before.keys() & after.keys()}:
+        none = read_combined(spark, table_path).drop("YEAR", "STUSAB").limit(0)
+        none.write.mode("overwrite").parquet(f"{table_path}/YEAR={year}/STUSAB={stusab}")
 
 
 def load_slice(
@@ -234,4 +269,4 @@ def incremental_state_load_job(spark: SparkSession, root: str) -> DataFrame:
     kept = kept_columns(allowlist_entries(read_table(spark, root, COLUMN_ALLOWLIST)))
     table = fresh_output(spark, "combined_incremental")
     load_slices(geo, segs, kept, table, delivered_slices(geo, segs))
-    return combined_view(read_combined(spark, table), kept)
+    return combined_view(read_combined(spark, table, kept), kept)

@@ -23,7 +23,7 @@ from popstats.operators.lookups import county_lookup
 from popstats.functions.measures import as_int_code
 from popstats.session import fresh_output
 from popstats.sources.raw import file_year, scan_geo, segment_number
-from popstats.sources.sinks import write_parquet
+from popstats.sources.sinks import materialize, write_parquet
 from popstats.sources.tables import COUNTY_NAMES, GEO_LINES, SEGMENT_LINES, read_table
 
 DIGITS = r"^[0-9]+$"
@@ -175,21 +175,23 @@ def raw_line_reasons(geo_lines: DataFrame, segment_lines: DataFrame) -> DataFram
 def validate_raw_lines(
     spark: SparkSession, geo_lines: DataFrame, segment_lines: DataFrame, quarantine_path: str, clean_path: str
 ) -> DataFrame:
-    """Write flagged lines with reasons to ``quarantine_path`` and unflagged lines, unchanged, to ``clean_path``.
-
-    The reasons are written first; the clean lines are the raw lines without
-    a quarantined (file_name, line_no), found with an anti join against the
-    written reasons. Because the reasons are read back from files of known
-    size, the planner broadcasts them while they are small and the raw lines
-    are never shuffled; when many lines are flagged the anti join becomes a
-    sort-merge join instead. Returns the quarantine reasons read back.
+    """Write flagged lines, whole and with their reasons, to ``quarantine_path`` and all others to ``clean_path``.
+
+    Each has a dataset per table. The reasons are written first. As they are
+    read back from files of known size, the planner broadcasts them while they
+    are few and the raw lines are never shuffled; when many lines are flagged
+    the joins become sort-merge joins instead. Returns the reasons, one row
+    per flagged line and reason.
     """
     write_parquet(raw_line_reasons(geo_lines, segment_lines), f"{quarantine_path}/reasons")
-    flagged = spark.read.parquet(f"{quarantine_path}/reasons").select("table", "file_name", "line_no").distinct()
+    reasons = spark.read.parquet(f"{quarantine_path}/reasons")
+    keys = ["file_name", "line_no"]
     for table, lines in (("geo_lines", geo_lines), ("segment_lines", segment_lines)):
-        keys = flagged.where(F.col("table") == table).drop("table")
-        write_parquet(lines.join(keys, ["file_name", "line_no"], "left_anti"), f"{clean_path}/{table}")
-    return spark.read.parquet(f"{quarantine_path}/reasons")
+        own = reasons.where(F.col("table") == table).groupBy(*keys).agg(F.sort_array(F.collect_set("reason")).alias("reasons"))
+        own = materialize(spark, own, f"{quarantine_path}/reasons_by_line/{table}")
+        write_parquet(lines.join(own, keys).select(*lines.columns, "reasons"), f"{quarantine_path}/{table}")
+        write_parquet(lines.join(own, keys, "left_anti"), f"{clean_path}/{table}")
+    return reasons
 
 
 def raw_line_validation_job(spark: SparkSession, root: str) -> DataFrame:

@@ -65,3 +65,9 @@ def test_approx_distinct_areas_counts_small_groups_exactly(spark):
     area = spark.createDataFrame(rows, COLUMNS)
     out = {(r.year, r.sumlev): r.areas for r in stats.approx_distinct_areas(area).collect()}
     assert out == {(2020, "050"): 80}
+
+
+def test_approx_distinct_areas_of_large_and_small_groups(spark):
+    rows = [(2020, "AA", i, "050", 1) for i in range(90)] + [(2020, "AA", i, "140", 1) for i in range(20_000)]
+    out = {r.sumlev: r.areas for r in stats.approx_distinct_areas(spark.createDataFrame(rows, COLUMNS)).collect()}
+    assert out["050"] == 90 and abs(out["140"] - 20_000) < 200

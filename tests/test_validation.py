@@ -25,3 +25,10 @@ def test_reasons_match_python_checks(spark, data_dir, folder):
     assert clean_geo.columns == geo.columns
     expected_clean = [r for r in geo.collect() if ("geo_lines", r.file_name, r.line_no) not in flagged]
     assert sorted(map(tuple, clean_geo.collect())) == sorted(map(tuple, expected_clean))
+    # Clean and quarantined lines together are the input, records included.
+    for table, lines in (("geo_lines", geo), ("segment_lines", segs)):
+        kept = spark.read.parquet(f"{base}/clean/{table}")
+        quarantined = spark.read.parquet(f"{base}/q/{table}")
+        assert quarantined.where("size(reasons) = 0").count() == 0
+        both = kept.union(quarantined.drop("reasons"))
+        assert sorted(map(repr, both.collect())) == sorted(map(repr, lines.collect()))

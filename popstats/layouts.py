@@ -51,6 +51,58 @@ GEO_FIELDS = {
     "HU100": (None, (328, 9), 92),
 }
 
+# The published geographic header of each census, whole and in record order:
+# name:width of the fixed-width fields, then the names of the 2020 fields.
+GEO_LAYOUT_2000 = """
+FILEID:6 STUSAB:2 SUMLEV:3 GEOCOMP:2 CHARITER:3 CIFSN:2 LOGRECNO:7 REGION:1 DIVISION:1 STATECE:2 STATE:2
+COUNTY:3 COUNTYSC:2 COUSUB:5 COUSUBCC:2 COUSUBSC:2 PLACE:5 PLACECC:2 PLACEDC:1 PLACESC:2 TRACT:6 BLKGRP:1
+BLOCK:4 IUC:2 CONCIT:5 CONCITCC:2 CONCITSC:2 AIANHH:4 AIANHHFP:5 AIANHHCC:2 AIHHTLI:1 AITSCE:3 AITS:5 AITSCC:2
+ANRC:5 ANRCCC:2 MSACMSA:4 MASC:2 CMSA:2 MACCI:1 PMSA:4 NECMA:4 NECMACCI:1 NECMASC:2 EXI:1 UA:5 UASC:2 UATYPE:1
+UR:1 CD106:2 CD108:2 CD109:2 CD110:2 SLDU:3 SLDL:3 VTD:6 VTDI:1 ZCTA3:3 ZCTA5:5 SUBMCD:5 SUBMCDCC:2
+AREALAND:14 AREAWATR:14 NAME:90 FUNCSTAT:1 GCUNI:1 POP100:9 RES:9 INTPTLAT:9 INTPTLON:10 LSADC:2 PARTFLAG:1
+SDELM:5 SDSEC:5 SDUNI:5 TAZ:6 UGA:5 PUMA5:5 PUMA1:5 RESERVED:32
+""".split()
+GEO_LAYOUT_2010 = """
+FILEID:6 STUSAB:2 SUMLEV:3 GEOCOMP:2 CHARITER:3 CIFSN:2 LOGRECNO:7 REGION:1 DIVISION:1 STATE:2 COUNTY:3
+COUNTYCC:2 COUNTYSC:2 COUSUB:5 COUSUBCC:2 COUSUBSC:2 PLACE:5 PLACECC:2 PLACESC:2 TRACT:6 BLKGRP:1 BLOCK:4
+IUC:2 CONCIT:5 CONCITCC:2 CONCITSC:2 AIANHH:4 AIANHHFP:5 AIANHHCC:2 AIHHTLI:1 AITSCE:3 AITS:5 AITSCC:2
+TTRACT:6 TBLKGRP:1 ANRC:5 ANRCCC:2 CBSA:5 CBSASC:2 METDIV:5 CSA:3 NECTA:5 NECTASC:2 NECTADIV:5 CNECTA:3
+CBSAPCI:1 NECTAPCI:1 UA:5 UASC:2 UATYPE:1 UR:1 CD:2 SLDU:3 SLDL:3 VTD:6 VTDI:1 RESERVE2:3 ZCTA5:5 SUBMCD:5
+SUBMCDCC:2 SDELM:5 SDSEC:5 SDUNI:5 AREALAND:14 AREAWATR:14 NAME:90 FUNCSTAT:1 GCUNI:1 POP100:9 HU100:9
+INTPTLAT:11 INTPTLON:12 LSADC:2 PARTFLAG:1 RESERVE3:6 UGA:5 STATENS:8 COUNTYNS:8 COUSUBNS:8 PLACENS:8
+CONCITNS:8 AIANHHNS:8 AITSNS:8 ANRCNS:8 SUBMCDNS:8 CD113:2 CD114:2 CD115:2 SLDU2:3 SLDU3:3 SLDU4:3 SLDL2:3
+SLDL3:3 SLDL4:3 AIANHHSC:2 CSASC:2 CNECTASC:2 MEMI:1 NMEMI:1 PUMA:5 RESERVED:18
+""".split()
+GEO_LAYOUT_2020 = """
+FILEID STUSAB SUMLEV GEOVAR GEOCOMP CHARITER CIFSN LOGRECNO GEOID GEOCODE REGION DIVISION STATE STATENS COUNTY
+COUNTYCC COUNTYNS COUSUB COUSUBCC COUSUBNS SUBMCD SUBMCDCC SUBMCDNS ESTATE ESTATECC ESTATENS CONCIT CONCITCC
+CONCITNS PLACE PLACECC PLACENS TRACT BLKGRP BLOCK AIANHH AIHHTLI AIANHHFP AIANHHCC AIANHHNS AITS AITSFP AITSCC
+AITSNS TTRACT TBLKGRP ANRC ANRCCC ANRCNS CBSA MEMI CSA METDIV NECTA NMEMI CNECTA NECTADIV CBSAPCI NECTAPCI UA
+UATYPE UR CD116 CD118 CD119 CD120 CD121 SLDU18 SLDU22 SLDU24 SLDU26 SLDU28 SLDL18 SLDL22 SLDL24 SLDL26 SLDL28
+VTD VTDI ZCTA SDELM SDSEC SDUNI PUMA AREALAND AREAWATR BASENAME NAME FUNCSTAT GCUNI POP100 HU100 INTPTLAT
+INTPTLON LSADC PARTFLAG UGA
+""".split()
+
+
+def fixed_positions(layout: list[str]) -> dict[str, tuple[int, int]]:
+    """(1-based start, width) of every field of a fixed-width layout."""
+    found, start = {}, 1
+    for name, width in (entry.split(":") for entry in layout):
+        found[name] = (start, int(width))
+        start += int(width)
+    return found
+
+
+def published_geo_fields() -> dict[str, tuple]:
+    """Every published field in the form of ``GEO_FIELDS``, whose own entries come first."""
+    in_2000, in_2010 = fixed_positions(GEO_LAYOUT_2000), fixed_positions(GEO_LAYOUT_2010)
+    in_2020 = {name: i for i, name in enumerate(GEO_LAYOUT_2020, 1)}
+    names = [*GEO_FIELDS, *in_2000, *in_2010, *in_2020]
+    return {n: GEO_FIELDS.get(n) or (in_2000.get(n), in_2010.get(n), in_2020.get(n)) for n in names}
+
+
+ALL_GEO_FIELDS = published_geo_fields()
+
 # Geographic fields read as whole numbers; everything else stays text.
 GEO_NUMERIC = ("LOGRECNO", "AREALAND", "AREAWATR", "POP100", "HU100")
 
@@ -98,8 +150,10 @@ LEVEL_COUNTY = "050"
 LEVEL_COUNTY_URBAN_RURAL = "085"
 LEVEL_TRACT = "140"
 LEVEL_BLOCK_GROUP = "150"
+LEVEL_PLACE = "160"
 LEVEL_METRO = "310"
 LEVEL_METRO_STATE_PART = "320"
+LEVEL_CONGRESSIONAL_DISTRICT = "500"
 LEVEL_VOTING_DISTRICT = "700"
 LEVEL_BLOCK = "750"
 

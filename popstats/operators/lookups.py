@@ -94,3 +94,19 @@ def without_county_names(facts: DataFrame, county_names: DataFrame, state_col: s
         as_int_code(county_col) == F.col("lk_county_int")
     )
     return facts.join(lookup, cond, "left_anti")
+
+
+def with_area_names(facts: DataFrame, names: DataFrame, codes: dict[str, str], name_col: str) -> DataFrame:
+    """Attach ``name_col`` of a lookup, matching its code columns (keys of ``codes``) with those of the facts.
+
+    Codes are compared as integers. Of several names for one area the first
+    by code point is taken; areas without a name stay, with NULL.
+    """
+    keys = {code: f"_lk_{code}" for code in codes}
+    lookup = (
+        names.select(*[as_int_code(c).alias(k) for c, k in keys.items()], name_col)
+        .groupBy(*keys.values())
+        .agg(F.min(name_col).alias(name_col))
+    )
+    same = [as_int_code(facts[fact_code]) == lookup[keys[code]] for code, fact_code in codes.items()]
+    return facts.join(lookup, same, "left").drop(*keys.values())

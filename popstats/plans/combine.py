@@ -16,7 +16,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from popstats.layouts import GEO_FIELDS, GEO_NUMERIC, LEVEL_BLOCK, YEARS, all_cell_names, segment_cells
+from popstats.layouts import ALL_GEO_FIELDS, GEO_NUMERIC, LEVEL_BLOCK, YEARS, all_cell_names, segment_cells
 from popstats.session import fresh_output
 from popstats.sources.raw import file_year, scan_geo, segment_records
 from popstats.sources.sinks import write_partitioned
@@ -49,7 +49,7 @@ def allowlist_entries(column_allowlist: DataFrame, known: Iterable[str] | None =
 
 def parsed_field_names() -> list[str]:
     """Every field the raw readers can produce: geography fields, count cells and YEAR."""
-    return [*GEO_FIELDS, *all_cell_names(), "YEAR"]
+    return [*ALL_GEO_FIELDS, *all_cell_names(), "YEAR"]
 
 
 def kept_columns(entries: Iterable[str]) -> list[str]:
@@ -63,7 +63,7 @@ def kept_columns(entries: Iterable[str]) -> list[str]:
 
 
 def is_text_field(name: str) -> bool:
-    return name in GEO_FIELDS and name not in GEO_NUMERIC
+    return name in ALL_GEO_FIELDS and name not in GEO_NUMERIC
 
 
 def link_records(geo_lines: DataFrame, segment_lines: DataFrame, kept: list[str]) -> DataFrame:
@@ -73,7 +73,7 @@ def link_records(geo_lines: DataFrame, segment_lines: DataFrame, kept: list[str]
     Unknown years are rejected. Output columns are ``kept`` in order.
     """
     year_ok = file_year("file_name").isin(*YEARS)
-    geo_cols = [c for c in kept if c in GEO_FIELDS]
+    geo_cols = [c for c in kept if c in ALL_GEO_FIELDS]
     geo_needed = list(dict.fromkeys(["FILEID", "STUSAB", "LOGRECNO", "SUMLEV", *geo_cols]))
     geo = (
         scan_geo(geo_lines.where(year_ok), geo_needed, strip_delimited=True)

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from popstats.sources.tables import GEO_LINES, SEGMENT_LINES, on_tables
 from popstats.layouts import (
+    ALL_GEO_FIELDS,
     FILE_YEAR_PATTERN,
     GEO_FIELDS,
     GEO_NUMERIC,
@@ -72,13 +73,15 @@ def geo_field(name: str, strip_delimited: bool = False) -> Column:
     (the split 2020 line) of ``decoded_geo_lines``. Fixed-width fields lose
     surrounding spaces; a field past the end of a short line is ''.
     """
-    pos2000, pos2010, pos2020 = GEO_FIELDS[name]
+    pos2000, pos2010, pos2020 = ALL_GEO_FIELDS[name]
     numeric = name in GEO_NUMERIC
 
     def finish(raw: str, strip: bool) -> str:
         return _sql_number(raw) if numeric else _sql_text(raw, strip)
 
-    branches = [f"WHEN year = 2020 THEN {finish(_sql_part(pos2020), strip_delimited)}"]
+    branches = []
+    if pos2020 is not None:
+        branches.append(f"WHEN year = 2020 THEN {finish(_sql_part(pos2020), strip_delimited)}")
     if pos2010 is not None:
         branches.append(f"WHEN year = 2010 THEN {finish(f'substring(_text, {pos2010[0]}, {pos2010[1]})', True)}")
     if pos2000 is not None:

@@ -8,6 +8,7 @@ overwrite, so re-running a load replaces exactly the partitions it writes.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -63,6 +64,26 @@ def write_csv(df: DataFrame, path: str) -> None:
     )
 
 
+def write_csv_file(df: DataFrame, path: str, order: Sequence[str]) -> None:
+    """Write a small result as one header CSV file, sorted by ``order`` with NULLs first.
+
+    The file is written beside its target and then takes its place in one
+    step, so readers see the old report or the new one, never a part.
+    """
+    staged = f"{path}.{uuid.uuid4().hex}"
+    write_csv(df.repartition(1).sortWithinPartitions(*order), staged)
+    spark = df.sparkSession
+    hadoop, conf = spark._jvm.org.apache.hadoop.fs, spark._jsc.hadoopConfiguration()
+    folder = hadoop.Path(staged)
+    files = folder.getFileSystem(conf)
+    replace = getattr(hadoop, "Options$Rename")
+    options = spark.sparkContext._gateway.new_array(replace, 1)
+    options[0] = replace.OVERWRITE
+    written = files.globStatus(hadoop.Path(folder, "part-*"))[0].getPath()
+    hadoop.FileContext.getFileContext(files.getUri(), conf).rename(written, hadoop.Path(path), options)
+    files.delete(folder, True)
+
+
 def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
     """Read a header CSV folder with every field as text."""
     return (

@@ -2,8 +2,10 @@
 
 A data folder (``root``) holds one Parquet dataset per table:
 ``area_counts`` (the combined table), the raw ``geo_lines`` and
-``segment_lines``, and the lookups ``county_names``, ``state_codes`` and
-``column_allowlist``.
+``segment_lines``, places and congressional districts in
+``place_district_counts``, the overlaps of 2010 and 2020 tracts in
+``tract_relationship``, and the lookups ``county_names``, ``place_names``,
+``state_codes`` and ``column_allowlist``.
 """
 
 from __future__ import annotations
@@ -19,6 +21,9 @@ SEGMENT_LINES = "segment_lines"
 COUNTY_NAMES = "county_names"
 STATE_CODES = "state_codes"
 COLUMN_ALLOWLIST = "column_allowlist"
+PLACE_DISTRICT_COUNTS = "place_district_counts"
+PLACE_NAMES = "place_names"
+TRACT_RELATIONSHIP = "tract_relationship"
 
 
 def table_path(root: str, name: str) -> str:

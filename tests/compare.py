@@ -8,7 +8,8 @@ from decimal import Decimal
 
 import duckdb
 
-TABLES = ("area_counts", "county_names", "state_codes", "column_allowlist", "geo_lines", "segment_lines")
+TABLES = ("area_counts", "county_names", "state_codes", "column_allowlist", "geo_lines", "segment_lines",
+          "place_district_counts", "place_names", "tract_relationship")
 
 
 def duck_rows(folder: str, sql: str) -> tuple[list[str], list[tuple]]:

@@ -20,21 +20,20 @@ from popstats.llm.common import DOCUMENTS, WordMemo, fold, texts_as_bytes
 from popstats.sources.tables import read_table
 
 UNKNOWN = "und"
-#: Bits for the count of one language's phrases in a text, and for a character in a transition's key.
+#: Bits for the count of one language's phrases in a text.
 COUNT_BITS = 48
-CHARACTER_BITS = 21
 
 
 def letters_of(word: bytes) -> str:
     """The lower-case letters of a word, marks and digits left out."""
-    return "".join(filter(str.isalpha, word.decode().lower()))
+    text = word.decode().lower()
+    return text if text.isalpha() else "".join(filter(str.isalpha, text))
 
 
 class SuffixAutomaton:
-    """All substrings of a text, as transitions from (state, character) to state; state 0 is the start."""
+    """All substrings of a text, as the states that each state's next characters lead to; state 0 is the start."""
 
     def __init__(self, text: str):
-        self.steps: dict[int, int] = {}
         self.size = len(text)
         outgoing: list[dict[str, int]] = [{}]
         links, lengths, last = [-1], [0], 0
@@ -60,22 +59,28 @@ class SuffixAutomaton:
                     links[target] = target = copy
                 links[new] = target
             last = new
-        for state, targets in enumerate(outgoing):
-            for character, target in targets.items():
-                self.steps[state << CHARACTER_BITS | ord(character)] = target
-
-    def phrases(self, word: str) -> int:
-        """The number of longest matches that the word falls into; an unknown character is a phrase of its own."""
-        steps, count, state = self.steps, 0, 0
-        for character in map(ord, word):
-            following = steps.get(state << CHARACTER_BITS | character)
-            if following is None:
-                count += 1
-                following = steps.get(character, 0)
-            elif not state:
-                count += 1
-            state = following
-        return count
+        self.steps = outgoing
+
+    def linked(self) -> dict[str, dict]:
+        """The start as a dictionary from characters to the states behind them, which are such dictionaries too."""
+        states: list[dict[str, dict]] = [{} for _ in self.steps]
+        for state, targets in zip(states, self.steps):
+            state.update((character, states[target]) for character, target in targets.items())
+        return states[0]
+
+
+def phrases(start: dict[str, dict], word: str) -> int:
+    """The number of longest matches that the word falls into; an unknown character is a phrase of its own."""
+    count, state = 0, start
+    for character in word:
+        following = state.get(character)
+        if following is None:
+            count += 1
+            following = start.get(character, start)
+        elif state is start:
+            count += 1
+        state = following
+    return count
 
 
 def training_words(documents: DataFrame, sample_documents: int, sample_characters: int) -> dict[str, str]:
@@ -110,13 +115,13 @@ def languages(documents: DataFrame, training: dict[str, str]) -> DataFrame:
     shared = documents.sparkSession.sparkContext.broadcast([SuffixAutomaton(training[x]) for x in names])
 
     def guess(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        automata = shared.value
-        costs = [math.log2(x.size + 1) for x in automata]
+        costs = [math.log2(x.size + 1) for x in shared.value]
+        starts = [x.linked() for x in shared.value]
 
         def counts(word: bytes) -> int:
             letters = letters_of(word)
             marked = f" {letters}"
-            return sum(x.phrases(marked) << COUNT_BITS * i for i, x in enumerate(automata)) if letters else 0
+            return sum(phrases(x, marked) << COUNT_BITS * i for i, x in enumerate(starts)) if letters else 0
 
         memo = WordMemo(counts)
         for batch in batches:

@@ -5,7 +5,7 @@ import zlib
 
 from odd_rows import odd_documents, pairs, stored_documents
 
-from popstats.llm.language import SuffixAutomaton, identify, with_language
+from popstats.llm.language import SuffixAutomaton, identify, phrases, with_language
 
 
 def test_phrases_are_longest_matches():
@@ -18,9 +18,9 @@ def test_phrases_are_longest_matches():
             word, count = word[n:], count + 1
         return count
 
-    automaton = SuffixAutomaton(training)
+    start = SuffixAutomaton(training).linked()
     for word in [" abba", " bab", "cadabranana", "zz", " ", "azb", "anazan", "é", "racadabba"]:
-        assert automaton.phrases(word) == plain(word), word
+        assert phrases(start, word) == plain(word), word
 
 
 def test_held_out_accuracy(spark):

@@ -132,19 +132,21 @@ def state_urbanization_change(area: DataFrame, level: str = LEVEL_COUNTY_URBAN_R
     """Urban share of each state's population per census and its change from the previous census.
 
     Urban and rural populations are summed from the urban ('U') and rural
-    ('R') county parts; a side with no parts counts as 0, and the share is
-    NULL when both are 0 or absent. The previous census is the latest
-    earlier one the state has. The window runs on one row per state and
-    census, after the partial aggregate.
+    ('R') county parts. A side with no parts counts as 0. The share is NULL
+    when no part of a side has a known population, and when both sides are 0.
+    The previous census is the latest earlier one the state has. The window
+    runs on one row per state and census, after the partial aggregate.
     """
     recs = level_records(area, level, ["UR", "POP100"], F.col("UR").isin("U", "R"))
     sums = recs.groupBy(F.col("STUSAB").alias("stusab"), F.col("YEAR").alias("year")).agg(
         F.sum(F.when(F.col("UR") == "U", F.col("POP100"))).alias("urban_population"),
         F.sum(F.when(F.col("UR") == "R", F.col("POP100"))).alias("rural_population"),
+        F.bool_or(F.col("UR") == "U").alias("has_urban"),
+        F.bool_or(F.col("UR") == "R").alias("has_rural"),
     )
-    urban = F.coalesce(F.col("urban_population"), F.lit(0))
-    total = urban + F.coalesce(F.col("rural_population"), F.lit(0))
-    shared = sums.withColumn("urban_share", ratio(urban, total))
+    urban = F.when(F.col("has_urban"), F.col("urban_population")).otherwise(0)
+    rural = F.when(F.col("has_rural"), F.col("rural_population")).otherwise(0)
+    shared = sums.withColumn("urban_share", ratio(urban, urban + rural))
     with_prev = with_prior(shared, ["stusab"], "year", "urban_share", "prior_urban_share")
     return with_prev.select(
         "stusab",

@@ -23,10 +23,12 @@ from popstats.operators.lookups import county_lookup
 from popstats.functions.measures import as_int_code
 from popstats.session import fresh_output
 from popstats.sources.raw import file_year, scan_geo, segment_number
-from popstats.sources.sinks import materialize, write_parquet
+from popstats.sources.sinks import materialize
 from popstats.sources.tables import COUNTY_NAMES, GEO_LINES, SEGMENT_LINES, read_table
 
 DIGITS = r"^[0-9]+$"
+#: Geography lines are kept as delivered bytes, segment lines as text.
+RECORD_TYPES = {GEO_LINES: "binary", SEGMENT_LINES: "string"}
 
 
 def _bad_number(text: Column) -> Column:
@@ -43,25 +45,21 @@ def _reasons(checks: list[tuple[str, Column]]) -> Column:
     )
 
 
-def _duplicates(lines: DataFrame, table: str) -> DataFrame:
-    """Reason rows for (file_name, line_no) pairs delivered more than once.
+def _repeated_lines(lines: DataFrame) -> DataFrame:
+    """``file_name`` and ``line_no`` of the lines delivered more than once.
 
     The count is an aggregate with a map-side partial step, so a line
     delivered very many times costs one counter per task.
     """
-    return (
-        lines.groupBy("file_name", "line_no")
-        .agg(F.count(F.lit(1)).alias("_copies"))
-        .where(F.col("_copies") > 1)
-        .select(F.lit(table).alias("table"), "file_name", "line_no", F.lit("duplicate").alias("reason"))
-    )
+    counted = lines.groupBy("file_name", "line_no").agg(F.count(F.lit(1)).alias("_copies"))
+    return counted.where(F.col("_copies") > 1).select("file_name", "line_no")
 
 
 def geo_line_reasons(geo_lines: DataFrame) -> DataFrame:
     """geo_lines rows with an array ``reasons`` of the per-line layout checks they fail.
 
     Per-line checks need no shuffle; deliveries of the same line twice are
-    found separately by ``_duplicates``.
+    found separately by ``_repeated_lines``.
     """
     text = F.decode(F.col("record"), "ISO-8859-1")
     year = file_year("file_name")
@@ -154,54 +152,53 @@ def segment_line_reasons(segment_lines: DataFrame) -> DataFrame:
     return base.select("file_name", "line_no", "record", _reasons(checks).alias("reasons"))
 
 
-def raw_line_reasons(geo_lines: DataFrame, segment_lines: DataFrame) -> DataFrame:
-    """One row per (table, file_name, line_no, reason) found, each once."""
-    per_line = [
-        geo_line_reasons(geo_lines).select(
-            F.lit("geo_lines").alias("table"), "file_name", "line_no", F.explode("reasons").alias("reason")
-        ),
-        segment_line_reasons(segment_lines).select(
-            F.lit("segment_lines").alias("table"), "file_name", "line_no", F.explode("reasons").alias("reason")
-        ),
-        _duplicates(geo_lines, "geo_lines"),
-        _duplicates(segment_lines, "segment_lines"),
-    ]
-    out = per_line[0]
-    for part in per_line[1:]:
-        out = out.unionByName(part)
-    return out.distinct()
-
-
-def validate_raw_lines(
-    spark: SparkSession, geo_lines: DataFrame, segment_lines: DataFrame, quarantine_path: str, clean_path: str
-) -> DataFrame:
-    """Write flagged lines, whole and with their reasons, to ``quarantine_path`` and all others to ``clean_path``.
-
-    Each has a dataset per table. The reasons are written first. As they are
-    read back from files of known size, the planner broadcasts them while they
-    are few and the raw lines are never shuffled; when many lines are flagged
-    the joins become sort-merge joins instead. Returns the reasons, one row
-    per flagged line and reason.
+def checked_lines(spark: SparkSession, path: str, table: str, flagged: bool) -> DataFrame:
+    """The quarantined or the clean lines of one table that ``validate_raw_lines`` wrote to ``path``.
+
+    Quarantined lines have their ``reasons`` beside them; clean lines are as they were delivered.
+    """
+    schema = "file_name string, line_no bigint, record {}, reasons array<string>, flagged boolean"
+    lines = spark.read.schema(schema.format(RECORD_TYPES[table])).parquet(f"{path}/{table}")
+    return lines.where(F.col("flagged") == flagged).drop("flagged", *([] if flagged else ["reasons"]))
+
+
+def validate_raw_lines(spark: SparkSession, geo_lines: DataFrame, segment_lines: DataFrame, path: str) -> DataFrame:
+    """Check all raw lines and write each to the quarantined or the clean part of ``path``.
+
+    Each table is read twice: its keys, to find repeated lines, and then its
+    whole lines, which are checked and written once. Repeated keys are read
+    back from files of known size, so the planner broadcasts them while they
+    are few and the raw lines are never shuffled; when they are many the join
+    becomes a sort-merge join instead. Returns the reasons, one row per
+    flagged line and reason; ``checked_lines`` reads the lines.
     """
-    write_parquet(raw_line_reasons(geo_lines, segment_lines), f"{quarantine_path}/reasons")
-    reasons = spark.read.parquet(f"{quarantine_path}/reasons")
-    keys = ["file_name", "line_no"]
-    for table, lines in (("geo_lines", geo_lines), ("segment_lines", segment_lines)):
-        own = reasons.where(F.col("table") == table).groupBy(*keys).agg(F.sort_array(F.collect_set("reason")).alias("reasons"))
-        own = materialize(spark, own, f"{quarantine_path}/reasons_by_line/{table}")
-        write_parquet(lines.join(own, keys).select(*lines.columns, "reasons"), f"{quarantine_path}/{table}")
-        write_parquet(lines.join(own, keys, "left_anti"), f"{clean_path}/{table}")
-    return reasons
+    reasons = []
+    for table, lines, checked in (
+        (GEO_LINES, geo_lines, geo_line_reasons(geo_lines)),
+        (SEGMENT_LINES, segment_lines, segment_line_reasons(segment_lines)),
+    ):
+        repeated = materialize(spark, _repeated_lines(lines), f"{path}/repeated/{table}").alias("repeated")
+        same_line = [F.col(f"checked.{key}").eqNullSafe(F.col(f"repeated.{key}")) for key in ("file_name", "line_no")]
+        # A line without a number still needs a mark of its own to show that it was found.
+        joined = checked.alias("checked").join(repeated.withColumn("_repeated", F.lit(True)), same_line, "left")
+        found = F.when(F.col("_repeated"), F.array_append("reasons", F.lit("duplicate"))).otherwise(F.col("reasons"))
+        whole = joined.select("checked.file_name", "checked.line_no", "record", found.alias("reasons"))
+        whole.withColumn("flagged", F.size("reasons") > 0).write.partitionBy("flagged").parquet(f"{path}/{table}")
+        reasons.append(
+            checked_lines(spark, path, table, flagged=True).select(
+                F.lit(table).alias("table"), "file_name", "line_no", F.explode("reasons").alias("reason")
+            )
+        )
+    return reasons[0].unionByName(reasons[1]).distinct()
 
 
 def raw_line_validation_job(spark: SparkSession, root: str) -> DataFrame:
-    """Validate the raw lines of ``root``; quarantine and clean lines go to the work folder."""
+    """Validate the raw lines of ``root``; quarantined and clean lines go to the work folder."""
     return validate_raw_lines(
         spark,
         read_table(spark, root, GEO_LINES),
         read_table(spark, root, SEGMENT_LINES),
-        fresh_output(spark, "quarantine"),
-        fresh_output(spark, "clean_lines"),
+        fresh_output(spark, "checked_lines"),
     )
 
 

@@ -1,7 +1,7 @@
 """Main text of web pages, by a style tree for each site.
 
 The pages of a host are merged into one tree: elements of the same path of
-tags and classes are one style node. A node whose content is the same on page
+tags, classes and roles are one style node. A node whose content is the same on page
 after page tells nothing about a page, so its entropy over the host's pages is
 low. Branches of low importance are taken out of every page, and with them
 the parts that name themselves as menus, notices, adverts or comments.
@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import html
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 import xxhash
@@ -43,17 +43,18 @@ CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td
 CONTAINERS = frozenset("ul ol dl table article section div body main blockquote".split())
 
 TAG = re.compile(r"""<(/?)([a-zA-Z][^\s/>]*+)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>""")
-NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
+NAMES = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 
 
 class Element:
     __slots__ = ("tag", "path", "hidden", "article")
 
-    def __init__(self, tag: str, names: str, parent: Element | None):
+    def __init__(self, tag: str, names: str, style: str, parent: Element | None):
         self.tag = tag
         self.path = f"{parent.path}>{tag}" if parent else tag
-        if names:
-            self.path += "." + ".".join(names.split())
+        # An id is often one page's own, so it isn't part of the style.
+        if style:
+            self.path += "." + ".".join(style.split())
         # The classes of the outermost elements describe the layout, not a part of it.
         words = [] if tag in ("html", "body", "main") else re.split(r"[\s_-]+", names.lower())
         self.hidden = bool(parent and parent.hidden) or tag in ASIDE or not ASIDE_WORDS.isdisjoint(words)
@@ -68,7 +69,7 @@ def blocks(page: str) -> list[tuple[str, str]]:
     """
     found: list[tuple[str, str, bool]] = []
     parts: list[str] = []
-    stack = [Element("", "", None)]
+    stack = [Element("", "", "", None)]
     owner = stack[0]
     at = 0
 
@@ -129,8 +130,9 @@ def blocks(page: str) -> list[tuple[str, str]]:
                         del stack[depth:]
                     elif stack[depth].tag in CONTAINERS:
                         break
-            names = " ".join(x or y or z for x, y, z in NAMES.findall(attributes)) if attributes else ""
-            stack.append(Element(tag, names, stack[-1]))
+            named = [(kind.lower(), x or y or z) for kind, x, y, z in NAMES.findall(attributes)] if attributes else []
+            style = " ".join(name for kind, name in named if kind != "id")
+            stack.append(Element(tag, " ".join(name for _, name in named), style, stack[-1]))
     close_block()
     inside = any(article for _, _, article in found)
     return [(path, text) for path, text, article in found if article or not inside]
@@ -140,12 +142,17 @@ def host_of(url: str) -> F.Column:
     return F.coalesce(F.lower(F.regexp_extract(url, r"^[^/]*//([^/?#]*)", 1)), F.lit(""))
 
 
+def digest(texts: Iterable[str]) -> int:
+    return xxhash.xxh64_intdigest("\n".join(texts)) - (1 << 63)
+
+
 def low_branches(pages: DataFrame, least: float) -> DataFrame:
     """``page_id`` and the ``paths`` of its blocks that matter less than ``least`` on their host.
 
     A style node's importance is the entropy of its content over the host's
-    pages, divided by the entropy of the pages' whole content. Copies of a
-    page lower both, and a host with one page keeps all.
+    pages that have it, divided by the entropy it had if each page's were
+    different. Pages of the same content count as one, so copies of a page
+    don't make its text look repeated.
     """
 
     def contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -153,29 +160,22 @@ def low_branches(pages: DataFrame, least: float) -> DataFrame:
             rows: list[tuple] = []
             columns = (batch.column(c).to_pylist() for c in ("page_id", "host", "html"))
             for page_id, host, page in zip(*columns):
-                texts: dict[str, list[str]] = {"": []}
-                for path, text in blocks(page or ""):
+                found = blocks(page or "")
+                whole = digest(text for _, text in found)
+                texts: dict[str, list[str]] = {}
+                for path, text in found:
                     texts.setdefault(path, []).append(text)
-                    texts[""].append(text)
-                for path, own in texts.items():
-                    rows.append((page_id, host, path, xxhash.xxh64_intdigest("\n".join(own)) - (1 << 63)))
-            types = (pa.int64(), pa.string(), pa.string(), pa.int64())
+                rows += [(page_id, host, whole, path, digest(own)) for path, own in texts.items()]
+            types = (pa.int64(), pa.string(), pa.int64(), pa.string(), pa.int64())
             arrays = [pa.array([r[i] for r in rows], t) for i, t in enumerate(types)]
-            yield pa.record_batch(arrays, ["page_id", "host", "path", "content"])
+            yield pa.record_batch(arrays, ["page_id", "host", "whole", "path", "content"])
 
-    nodes = stored(pages.mapInArrow(contents, "page_id long, host string, path string, content long"), "style_nodes")
-    counts = nodes.groupBy("host", "path", "content").count()
+    schema = "page_id long, host string, whole long, path string, content long"
+    nodes = stored(pages.mapInArrow(contents, schema), "style_nodes")
+    counts = nodes.select("host", "whole", "path", "content").distinct().groupBy("host", "path", "content").count()
     n, spread = F.sum("count"), F.sum(F.col("count") * F.log2("count"))
     entropy = counts.groupBy("host", "path").agg((F.log2(n) - spread / n).alias("entropy"), n.alias("n"))
-    whole = entropy.where("path = ''").select("host", F.col("entropy").alias("whole"), F.col("n").alias("pages"))
-    # A node on a few pages only can't reach the entropy of all of them.
-    possible = F.least(F.col("whole"), F.log2("n"))
-    low = (
-        entropy.where("path <> '' AND n > 1")
-        .join(whole, "host")
-        .where((F.col("whole") > 0) & (F.col("entropy") < possible * least))
-        .select("host", "path")
-    )
+    low = entropy.where((F.col("n") > 1) & (F.col("entropy") < F.log2("n") * least)).select("host", "path")
     return nodes.join(low, ["host", "path"]).groupBy("page_id").agg(F.collect_set("path").alias("paths"))
 
 

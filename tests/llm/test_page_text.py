@@ -45,6 +45,12 @@ def test_copies_and_single_pages_keep_their_text(spark):
     assert [r["text"] for r in main_text(site(spark, ["<p>One"])).collect()] == ["One"]
 
 
+def test_copies_beside_other_pages_keep_their_text(spark):
+    for article in ("<article id=post-{0}><p>Story {0}", "<article class=post-{0}><p>Story {0}"):
+        bodies = [article.format(i) for i in (1, 1, 2, 3, 4)]
+        assert [r["text"] for r in main_text(site(spark, bodies)).orderBy("page_id").collect()] == [f"Story {i}" for i in (1, 1, 2, 3, 4)]
+
+
 def test_stored_pages_give_their_article(spark):
     df = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "odd", "pages.parquet"))
     pages = {r["page_id"]: r["html"] for r in df.collect()}

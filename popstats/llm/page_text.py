@@ -1,9 +1,9 @@
 """Main text of web pages, by a style tree for each site.
 
 The pages of a host are merged into one tree: elements of the same path of
-tags, classes and roles are one style node. A node whose content is the same on page
-after page tells nothing about a page, so its entropy over the host's pages is
-low. Branches of low importance are taken out of every page, and with them
+tags, classes and roles are one style node. A node whose content is the same
+on page after page tells nothing about a page, so its entropy over the host's
+pages is low. Branches of low importance are taken out of every page, and with them
 the parts that name themselves as menus, notices, adverts or comments.
 """
 
@@ -11,7 +11,9 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 
 import pyarrow as pa
 import xxhash
@@ -40,14 +42,24 @@ ASIDE_WORDS = frozenset(
 )
 #: An element that a new one of these kinds closes if it is still open.
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
+#: Names of the readers' comments. These may be longer than the article, so their length tells nothing.
+COMMENTS = frozenset("comment comments disqus disqus_thread".split())
 CONTAINERS = frozenset("ul ol dl table article section div body main blockquote".split())
 
 TAG = re.compile(r"""<(/?)([a-zA-Z][^\s/>]*+)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>""")
 NAMES = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 
 
+@lru_cache(1 << 16)
+def aside_names(names: str) -> frozenset[str]:
+    """Those of an element's names that have a word for a part beside the article."""
+    return frozenset(x for x in names.lower().split() if not ASIDE_WORDS.isdisjoint(re.split("[_-]+", x)))
+
+
 class Element:
-    __slots__ = ("tag", "path", "hidden", "article")
+    """An open element; ``asides`` and ``articles`` also hold those of the elements around it."""
+
+    __slots__ = ("tag", "path", "hidden", "asides", "articles")
 
     def __init__(self, tag: str, names: str, style: str, parent: Element | None):
         self.tag = tag
@@ -56,9 +68,35 @@ class Element:
         if style:
             self.path += "." + ".".join(style.split())
         # The classes of the outermost elements describe the layout, not a part of it.
-        words = [] if tag in ("html", "body", "main") else re.split(r"[\s_-]+", names.lower())
-        self.hidden = bool(parent and parent.hidden) or tag in ASIDE or not ASIDE_WORDS.isdisjoint(words)
-        self.article = bool(parent and parent.article) or tag in ("article", "main")
+        own = aside_names(names) if names and tag not in ("html", "body", "main") else frozenset()
+        self.hidden = bool(parent and parent.hidden) or tag in ASIDE or not COMMENTS.isdisjoint(own)
+        self.asides: frozenset[str] = parent.asides | own if parent else own
+        self.articles: tuple[Element, ...] = parent.articles if parent else ()
+        if tag in ("article", "main"):
+            self.articles += (self,)
+
+
+def layout_names(parts: list[tuple[Element, str]]) -> set[str]:
+    """Names that sound like a part beside the article but are around most of a page's text or its article.
+
+    The page's article is the article or main element that holds most of the text in such elements.
+    """
+    total = inside = 0
+    named: Counter[str] = Counter()
+    articles: Counter[Element] = Counter()
+    for element, text in parts:
+        size = sum(map(len, text.split()))
+        total += size
+        inside += size if element.articles else 0
+        for name in element.asides:
+            named[name] += size
+        for article in element.articles:
+            articles[article] += size
+    found = {name for name, size in named.items() if 2 * size > total}
+    for article, size in articles.items():
+        if 2 * size > inside:
+            found |= article.asides
+    return found
 
 
 def blocks(page: str) -> list[tuple[str, str]]:
@@ -67,25 +105,26 @@ def blocks(page: str) -> list[tuple[str, str]]:
     A block is the text between two block-level tags. If any of them lies in
     an article or main element, only such blocks are returned.
     """
-    found: list[tuple[str, str, bool]] = []
-    parts: list[str] = []
+    # The texts of each block with the elements they are in, and the block-level element around them.
+    found: list[tuple[Element, list[tuple[Element, str]]]] = []
+    parts: list[tuple[Element, str]] = []
     stack = [Element("", "", "", None)]
-    owner = stack[0]
     at = 0
 
     def close_block() -> None:
-        text = " ".join(html.unescape("".join(parts)).split())
-        if text:
-            found.append((owner.path, text, owner.article))
-        parts.clear()
+        nonlocal parts
+        if parts:
+            found.append((owner, parts))
+            parts = []
 
     def add(text: str) -> None:
         nonlocal owner
-        if text and not stack[-1].hidden:
+        if text and not stack[-1].hidden and (parts or not text.isspace()):
             if not parts:
                 owner = next(x for x in reversed(stack) if x.tag not in INLINE)
-            parts.append(text)
+            parts.append((stack[-1], text))
 
+    owner = stack[0]
     while at < len(page):
         opening = page.find("<", at)
         if opening < 0:
@@ -134,8 +173,16 @@ def blocks(page: str) -> list[tuple[str, str]]:
             style = " ".join(name for kind, name in named if kind != "id")
             stack.append(Element(tag, " ".join(name for _, name in named), style, stack[-1]))
     close_block()
-    inside = any(article for _, _, article in found)
-    return [(path, text) for path, text, article in found if article or not inside]
+    layout: set[str] = set()
+    if any(element.asides for _, own in found for element, _ in own):
+        layout = layout_names([part for _, own in found for part in own])
+    kept = []
+    for element, own in found:
+        text = " ".join(html.unescape("".join(text for x, text in own if x.asides <= layout)).split())
+        if text:
+            kept.append((element.path, text, bool(element.articles)))
+    inside = any(article for _, _, article in kept)
+    return [(path, text) for path, text, article in kept if article or not inside]
 
 
 def host_of(url: str) -> F.Column:

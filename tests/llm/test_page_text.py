@@ -29,6 +29,17 @@ def test_broken_markup():
         assert texts(page) == want, page
 
 
+def test_layout_names_do_not_hide_the_article():
+    for page, want in {
+        "<div class=content-sidebar-wrap><main><p>Story</main><div class=sidebar>Tips</div></div>": ["Story"],
+        "<div class=no-sidebar><p>A long story</div><div class=related>More</div>": ["A long story"],
+        "<div>Call us</div><article class='post comment-open'><p>A long story</article>": ["A long story"],
+        "<article><p>Story</article><div id=comments><article>First of all, thank you</article></div>": ["Story"],
+        "<p>A long story<div class=related><article>One</article><article>Two</article></div>": ["A long story"],
+    }.items():
+        assert texts(page) == want, page
+
+
 def site(spark, bodies, host="a.example"):
     rows = [(i, f"http://{host}/{i}", x, "clash") for i, x in enumerate(bodies)]
     return spark.createDataFrame(rows, "page_id long, url string, html string, paths string")

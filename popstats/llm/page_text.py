@@ -12,7 +12,7 @@ from __future__ import annotations
 import html
 import re
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Container, Iterable, Iterator
 from functools import lru_cache
 
 import pyarrow as pa
@@ -99,11 +99,11 @@ def layout_names(parts: list[tuple[Element, str]]) -> set[str]:
     return found
 
 
-def blocks(page: str) -> list[tuple[str, str]]:
-    """Path and text of each block of a page that isn't beside the article, in order.
+def visible_blocks(page: str) -> list[tuple[str, str, bool]]:
+    """Path and text of each block of a page that isn't named as beside the article, in order.
 
-    A block is the text between two block-level tags. If any of them lies in
-    an article or main element, only such blocks are returned.
+    A block is the text between two block-level tags. The third value says
+    whether it lies in an article or main element.
     """
     # The texts of each block with the elements they are in, and the block-level element around them.
     found: list[tuple[Element, list[tuple[Element, str]]]] = []
@@ -181,8 +181,19 @@ def blocks(page: str) -> list[tuple[str, str]]:
         text = " ".join(html.unescape("".join(text for x, text in own if x.asides <= layout)).split())
         if text:
             kept.append((element.path, text, bool(element.articles)))
-    inside = any(article for _, _, article in kept)
-    return [(path, text) for path, text, article in kept if article or not inside]
+    return kept
+
+
+def article_blocks(found: list[tuple[str, str, bool]]) -> list[tuple[str, str]]:
+    """Only the blocks in article and main elements if these hold at least half of the text, otherwise all."""
+    inside = sum(len(text) for _, text, article in found if article)
+    outside = sum(len(text) for _, text, article in found if not article)
+    return [(path, text) for path, text, article in found if article or inside < outside]
+
+
+def blocks(page: str, removed: Container[str] = ()) -> list[tuple[str, str]]:
+    """Path and text of each block of a page's main text, without those of the ``removed`` paths."""
+    return article_blocks([x for x in visible_blocks(page) if x[0] not in removed])
 
 
 def host_of(url: str) -> F.Column:
@@ -207,10 +218,10 @@ def low_branches(pages: DataFrame, least: float) -> DataFrame:
             rows: list[tuple] = []
             columns = (batch.column(c).to_pylist() for c in ("page_id", "host", "html"))
             for page_id, host, page in zip(*columns):
-                found = blocks(page or "")
-                whole = digest(text for _, text in found)
+                found = visible_blocks(page or "")
+                whole = digest(text for _, text in article_blocks(found))
                 texts: dict[str, list[str]] = {}
-                for path, text in found:
+                for path, text, _ in found:
                     texts.setdefault(path, []).append(text)
                 rows += [(page_id, host, whole, path, digest(own)) for path, own in texts.items()]
             types = (pa.int64(), pa.string(), pa.int64(), pa.string(), pa.int64())
@@ -243,8 +254,7 @@ def main_text(pages: DataFrame, least: float = 0.1) -> DataFrame:
         for batch in batches:
             texts = []
             for page, paths in zip(batch.column("html").to_pylist(), batch.column("paths").to_pylist()):
-                gone = frozenset(paths or ())
-                texts.append("\n".join(text for path, text in blocks(page or "") if path not in gone))
+                texts.append("\n".join(text for _, text in blocks(page or "", frozenset(paths or ()))))
             lengths = pa.array(map(len, texts), pa.int64())
             arrays = [batch.column("page_id"), batch.column("url"), pa.array(texts, pa.string()), lengths]
             yield pa.record_batch(arrays, ["page_id", "url", "text", "n_chars"])

@@ -40,6 +40,11 @@ def test_layout_names_do_not_hide_the_article():
         assert texts(page) == want, page
 
 
+def test_teasers_in_article_elements_do_not_replace_the_story():
+    assert texts("<div><p>A long story<p>with an end</div><article class=card>Next</article>") == ["A long story", "with an end", "Next"]
+    assert texts("<div>Tip</div><article><p>A long story</article>") == ["A long story"]
+
+
 def site(spark, bodies, host="a.example"):
     rows = [(i, f"http://{host}/{i}", x, "clash") for i, x in enumerate(bodies)]
     return spark.createDataFrame(rows, "page_id long, url string, html string, paths string")

@@ -1,8 +1,8 @@
 """Score texts for toxicity, also where the words are disguised.
 
 A disguised word is taken for a plain one that went through a noisy channel:
-letters became digits or symbols, were repeated, or were set apart by spaces
-or dots. The plain words that could lie behind it form a lattice of
+letters became digits or symbols, were doubled or repeated, or were set apart
+by spaces or dots. The plain words that could lie behind it form a lattice of
 characters, and a Viterbi search finds the likeliest one under a character
 model that is counted over the whole corpus. Word parts learned from labelled
 documents then say how much the restored words speak for toxicity.
@@ -32,9 +32,11 @@ LOOKALIKES = {
 }
 #: What a word loses at its ends before it is restored.
 PUNCTUATION = "".join(set(string.punctuation) - set(LOOKALIKES)) + "“”„‘’«»¿¡…–—"
-THRICE = re.compile(r"(.)\1\1")
+TWICE = re.compile(r"(.)\1")
 #: Natural logarithms of what the channel does to a character.
 SWAPPED, REPEATED, LEFT_OUT = -1.0, -0.5, -0.5
+#: The same for a letter that was doubled, and for a word that was parted by a space.
+DOUBLED, PARTED = -3.0, -1.0
 #: The same for leaving out a digit or symbol that could be a letter.
 LOOKALIKE_LEFT_OUT = -6.0
 #: Buckets of the counts of two and three characters; a power of two.
@@ -81,9 +83,9 @@ class Channel:
         self.counts = counts.astype(np.float32)
 
     def restore(self, word: str) -> str:
-        """The likeliest plain form of a word in lower case; one of plain letters is returned as it is."""
+        """The likeliest plain form of a word in lower case; one of plain letters without a double one is returned as it is."""
         word = word.strip(PUNCTUATION)
-        if word.isalpha() and not THRICE.search(word):
+        if word.isalpha() and not TWICE.search(word):
             return word
         if not any(map(str.isalpha, word)):
             return ""
@@ -107,12 +109,21 @@ class Channel:
         """The logarithm of the chance of ``c`` after ``a`` and ``b``."""
         return math.log((self.counts[bucket(a, b, c)] + 0.1) / (self.counts[bucket(a, b, 0)] + 5))
 
+    def chance(self, text: str) -> float:
+        """The logarithm of the chance of a text in lower case that stands between spaces."""
+        codes = [EDGE, EDGE, *map(ord, text), EDGE]
+        return sum(map(self.step, codes, codes[1:], codes[2:]))
+
+    def is_one_word(self, pieces: list[str]) -> bool:
+        """Whether neighbouring words are likelier one word that was parted than words of their own."""
+        return self.chance("".join(pieces)) + PARTED * (len(pieces) - 1) > self.chance(" ".join(pieces))
+
     def readings(self, character: str, length: int) -> Iterator[tuple[str, float]]:
         """What a run of one character may stand for."""
         if character.isalpha():
             yield character * min(length, 2), 0.0
-            if length > 2:
-                yield character, REPEATED
+            if length > 1:
+                yield character, REPEATED if length > 2 else DOUBLED
             return
         for letter in LOOKALIKES.get(character, ""):
             yield letter, SWAPPED
@@ -155,12 +166,15 @@ class ToxicityModel:
     def __init__(self, texts: list[bytes], toxic: list[int], channel: Channel, prior_documents: float = 3, least: float = 1.5):
         self.channel = channel
         self.parts: dict[str, float] = {}
+        #: What a learned part at the start of a word may begin with.
+        self.openings: set[str] = set()
+        self.restored = WordMemo(self.plain)
         self.weights = np.zeros(6)
         if not texts:
             return
-        seen, plain = [Counter(), Counter()], WordMemo(self.plain)
+        seen = [Counter(), Counter()]
         for text, label in zip(texts, toxic):
-            restored = set(map(plain.__getitem__, self.words(text)))
+            restored = set(map(self.restored.__getitem__, self.words(text)))
             seen[label].update(set().union(*map(parts_of, restored)) if restored else ())
         share = (sum(toxic) + 0.5) / (len(toxic) + 1)
         usual = math.log(share / (1 - share))
@@ -168,6 +182,7 @@ class ToxicityModel:
             odds = math.log((n + prior_documents * share) / (seen[0][part] + prior_documents * (1 - share)))
             if odds - usual > least:
                 self.parts[part] = odds - usual - least
+        self.openings = {part[1:i] for part in self.parts if part[0] == "^" for i in range(2, len(part))}
         memo = WordMemo(self.evidence)
         features = np.array([self.features(x, memo) for x in texts])
         labels, weights = np.array(toxic, float), self.weights
@@ -177,6 +192,7 @@ class ToxicityModel:
             curve = (features.T * (chance * (1 - chance))) @ features + penalty
             weights = weights + np.linalg.solve(curve, features.T @ (labels - chance) - penalty @ weights)
         self.weights = weights
+        self.restored.clear()
 
     @staticmethod
     def words(text: bytes) -> list[bytes]:
@@ -187,10 +203,33 @@ class ToxicityModel:
         return "".join(filter(str.isalpha, self.channel.restore(word.decode().lower())))
 
     def evidence(self, word: bytes) -> float:
-        return max(map(self.parts.get, parts_of(self.plain(word)) & self.parts.keys()), default=0.0)
+        return self.strongest(self.restored[word])
+
+    def strongest(self, plain: str) -> float:
+        return max(map(self.parts.get, parts_of(plain) & self.parts.keys()), default=0.0)
+
+    def parted(self, words: list[bytes]) -> list[float]:
+        """The evidence of words that were parted by spaces, apart from those of single characters only."""
+        plain, found = list(map(self.restored.__getitem__, words)), []
+        for at in [i for i, x in enumerate(plain) if x in self.openings]:
+            whole, pieces = plain[at], [plain[at]]
+            for piece in itertools.islice(plain, at + 1, None):
+                known = len(whole) + 1
+                whole += piece
+                pieces.append(piece)
+                marked = f"^{whole}$"
+                # The part must reach into the last piece, or the pieces before tell as much.
+                if any(len(x) > known and x in self.parts for x in (marked, marked[:6], marked[:8])):
+                    spelled = len(pieces) > 2 and len(whole) == len(pieces)
+                    if not spelled and self.channel.is_one_word(pieces):
+                        found.append(self.strongest(whole))
+                    break
+                if whole not in self.openings:
+                    break
+        return found
 
     def features(self, text: bytes, memo: WordMemo) -> list[float]:
-        found = list(map(memo.__getitem__, self.words(text)))
+        found = list(map(memo.__getitem__, self.words(text))) + self.parted(text.lower().split())
         total, n = sum(found), len(found) + 1
         return [math.log1p(total), min(total, 50.0) / 10, total / math.sqrt(n), math.log(n) / 5, max(found, default=0.0), 1.0]
 

@@ -25,6 +25,19 @@ def test_channel_restores_disguised_words(spark):
         assert channel.restore(disguised) == plain, disguised
 
 
+def test_doubled_letters_and_parted_words(spark):
+    channel = Channel(counts_of(spark, CORPUS + "a moron called us at noon " * 50))
+    for disguised, plain in {"stuupid": "stupid", "mooron": "moron", "iddiot": "idiot", "good": "good", "noon": "noon", "called": "called"}.items():
+        assert channel.restore(disguised) == plain, disguised
+    clean = [f"the good old table number {i} is in the garden".encode() for i in range(60)]
+    rude = [f"the {w} said that you are number {i}".encode() for i in range(10) for w in ("idiot", "stupid")]
+    model = ToxicityModel(clean + rude, [0] * 60 + [1] * 20, channel)
+    memo = WordMemo(model.evidence)
+    for text in (b"you stuupid", b"you st upid", b"you id iot", b"you 1d iot", b"you st up id"):
+        assert model.score(text, memo) > 0.5, text
+    assert model.parted(b"the idiot is in a table".split()) == [] == model.parted(b"i d i o t".split())
+
+
 def test_spaced_words():
     assert spaced_words("a i d i o t is é t é x y".encode().split()) == [b"aidiot", "étéxy".encode()]
     assert spaced_words(b"a b cd e".split()) == []

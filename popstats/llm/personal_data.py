@@ -77,9 +77,9 @@ def personal_spans(text: str) -> list[tuple[str, int, int]]:
 
 
 def term_of(word: str) -> bytes:
-    """A word without punctuation at its ends, in lower case; empty if it is short or has no letter."""
+    """A word without punctuation at its ends, in lower case; empty if it has no letter."""
     term = word.strip(".,;:!?()[]\"'*#$%&").lower()
-    return term.encode() if len(term) > 3 and any(map(str.isalpha, term)) else b""
+    return term.encode() if any(map(str.isalpha, term)) else b""
 
 
 def key_of(value: bytes) -> int:

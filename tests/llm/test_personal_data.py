@@ -80,5 +80,13 @@ def test_disclosing_words_are_found_everywhere(spark):
     assert got[100]["terms"] is None and got[100]["spans"] == ""
 
 
+def test_short_names_disclose_too(spark):
+    texts = [f"ring Kim on +1 (212) 555-0100 about number {i}" for i in range(4)] + ["dear Kim, hello"]
+    texts += [f"ring us on day {i} about the weather" for i in range(300)]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r["doc_id"]: r["spans"] for r in personal_data(df, left=0.2).collect()}
+    assert got[4] == "term:5:9" and got[100] == ""
+
+
 def test_empty_table(spark):
     assert personal_data(odd_documents(spark).limit(0)).collect() == []

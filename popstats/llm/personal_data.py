@@ -7,7 +7,8 @@ corpus. If a share ``p`` of the documents with the word have the entity beside
 it, the word leaves ``-log2 p`` bits unknown of the ``-log2 q`` bits that the
 entity, in a share ``q`` of all documents, has otherwise. A word that leaves
 little is removed. One that doesn't settle the entity but its kind is
-generalised to that kind.
+generalised to that kind. ``p`` is an estimate that starts from ``q``, so that
+a word seen once or twice is judged as well.
 """
 
 from __future__ import annotations
@@ -37,7 +38,9 @@ PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 DIGIT = re.compile("[0-9]")
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 #: Buckets of the filter that picks out words before they are looked up; a power of two.
-FILTER_BUCKETS = 1 << 22
+FILTER_BUCKETS = 1 << 26
+#: How many documents the share of documents at large counts for in the estimate of a word's own share.
+PRIOR_DOCUMENTS = 0.5
 
 
 def emails(text: str) -> Iterator[tuple[int, int]]:
@@ -120,15 +123,24 @@ def mentions(documents: DataFrame, reach: int) -> DataFrame:
 def picked(terms: DataFrame) -> np.ndarray:
     """A filter of ``FILTER_BUCKETS`` buckets that passes all ``terms`` and few other words."""
     rows = terms.select(F.pmod("term", F.lit(FILTER_BUCKETS)).cast("int").alias("b")).distinct().toPandas()
-    passes = np.zeros(FILTER_BUCKETS, bool)
-    passes[rows["b"].to_numpy(np.int64)] = True
+    passes, at = np.zeros(FILTER_BUCKETS // 8, np.uint8), rows["b"].to_numpy(np.int64)
+    np.bitwise_or.at(passes, at >> 3, (1 << (at & 7)).astype(np.uint8))
     return passes
 
 
+def passing(passes: np.ndarray, key: int | np.ndarray) -> int | np.ndarray:
+    """Whether the filter passes a key, or each of several."""
+    at = key % FILTER_BUCKETS
+    return passes[at >> 3] >> (at & 7) & 1
+
+
 def term_counts(documents: DataFrame, terms: DataFrame) -> DataFrame:
     """``term`` and ``n``, the number of documents that have it, for all of ``terms``; others may come too."""
     shared = documents.sparkSession.sparkContext.broadcast(picked(terms))
 
+    def table(counts: Counter[int]) -> pa.RecordBatch:
+        return pa.record_batch([pa.array(counts.keys(), pa.int64()), pa.array(counts.values(), pa.int64())], ["term", "n"])
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         passes, keys, counts = shared.value, {}, Counter()
         for batch in batches:
@@ -139,32 +151,47 @@ def term_counts(documents: DataFrame, terms: DataFrame) -> DataFrame:
                     if key is None:
                         term = term_of(word.decode())
                         key = key_of(term) if term else 0
-                        key = keys[word] = key if term and passes[key % FILTER_BUCKETS] else 0
+                        key = keys[word] = key if term and passing(passes, key) else 0
                     if key:
                         found.add(key)
                 counts.update(found)
             if len(keys) > 400_000:
                 keys.clear()
-        arrays = [pa.array(counts.keys(), pa.int64()), pa.array(counts.values(), pa.int64())]
-        yield pa.record_batch(arrays, ["term", "n"])
+            if len(counts) > 400_000:
+                yield table(counts)
+                counts.clear()
+        yield table(counts)
 
     return documents.select("text").mapInArrow(count, "term long, n long").groupBy("term").agg(F.sum("n").alias("n"))
 
 
-def disclosing_terms(documents: DataFrame, found: DataFrame, left: float, support: int) -> DataFrame:
+def disclosing_terms(documents: DataFrame, found: DataFrame, left: float) -> DataFrame:
     """``term`` and ``action`` of the words that leave at most the share ``left`` of an entity or its kind unknown."""
     near = found.select("doc_id", F.inline("near"))
-    by_entity = near.groupBy("term", "kind", "entity").agg(F.count("*").alias("beside")).where(F.col("beside") >= support)
-    by_entity = stored(by_entity, "terms_near_entities")
-    by_kind = near.select("doc_id", "term", "kind").distinct().groupBy("term", "kind").agg(F.count("*").alias("beside"))
-    by_kind = stored(by_kind.where(F.col("beside") >= support), "terms_near_kinds")
-    counts = stored(term_counts(documents, by_kind), "term_counts")
+    by_term = near.select("doc_id", "term").distinct().groupBy("term").agg(F.count("*").alias("beside"))
+    by_term = stored(by_term, "terms_near_any")
+    counts = stored(term_counts(documents, by_term), "term_counts")
     total = documents.count()
+    # No entity is rarer than one document, so a word with a lower share than this discloses none.
+    highest = (F.col("beside") + PRIOR_DOCUMENTS) / (F.col("n") + PRIOR_DOCUMENTS)
+    possible = by_term.join(counts, "term").where(highest >= max(total, 1) ** -left * 0.999).select("term", "n")
+    possible = stored(possible, "possible_terms")
+    shared = documents.sparkSession.sparkContext.broadcast(picked(possible))
+
+    def only_possible(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(passing(shared.value, batch.column("term").to_numpy()).astype(bool)))
+
+    # Very common words are gone before the joins, where each would be one large group.
+    near = near.mapInArrow(only_possible, near.schema)
+    by_entity = near.groupBy("term", "kind", "entity").agg(F.count("*").alias("beside"))
+    by_kind = near.select("doc_id", "term", "kind").distinct().groupBy("term", "kind").agg(F.count("*").alias("beside"))
 
     def share_left(entities: tuple[DataFrame, DataFrame], by: list[str]) -> DataFrame:
-        joined = entities[0].join(counts, "term").join(entities[1], by)
-        unknown = -F.log2(F.least(F.col("beside") / F.col("n"), F.lit(1.0)))
-        return joined.where(unknown <= -F.log2(F.col("holders") / F.lit(total)) * left).select("term").distinct()
+        joined = entities[0].join(possible, "term").join(entities[1], by)
+        usual = F.col("holders") / F.lit(total)
+        share = (F.col("beside") + PRIOR_DOCUMENTS * usual) / (F.col("n") + PRIOR_DOCUMENTS)
+        return joined.where(-F.log2(F.least(share, F.lit(1.0))) <= -F.log2(usual) * left).select("term").distinct()
 
     spans = found.select("doc_id", F.explode(F.array_distinct("near.entity")).alias("entity"))
     holders = spans.groupBy("entity").agg(F.count("*").alias("holders"))
@@ -187,7 +214,7 @@ def term_spans(documents: DataFrame, terms: DataFrame) -> DataFrame:
                     known.clear()
                 term = term_of(word)
                 value = key_of(term) if term else 0
-                known[word] = value if term and passes[value % FILTER_BUCKETS] else 0
+                known[word] = value if term and passing(passes, value) else 0
             return known[word]
 
         for batch in batches:
@@ -202,9 +229,7 @@ def term_spans(documents: DataFrame, terms: DataFrame) -> DataFrame:
     return found.groupBy("doc_id").agg(F.array_sort(F.collect_set(F.struct("a", "b", "action"))).alias("terms"))
 
 
-def personal_data(
-    documents: DataFrame, reach: int = 5, left: float = 0.1, support: int = 3
-) -> DataFrame:
+def personal_data(documents: DataFrame, reach: int = 5, left: float = 0.1) -> DataFrame:
     """The personal data of every row of ``documents``.
 
     Returns ``doc_id``, the number of spans per kind (``n_email``, ``n_ip``,
@@ -212,8 +237,7 @@ def personal_data(
     kind:start:end, comma-joined, disclosing words last with the kind
     ``term``) and ``terms``, the disclosing words with what to do with them. A
     word counts as disclosing if it stands at most ``reach`` words from the
-    entity in ``support`` documents or more and leaves at most the share
-    ``left`` of it unknown. Words are looked up in every document, also in
+    entity and leaves at most the share ``left`` of it unknown. Words are looked up in every document, also in
     those without the entity.
 
     A null text counts as empty. Rows that share an id share their disclosing
@@ -221,7 +245,7 @@ def personal_data(
     """
     columns = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     found = stored(mentions(columns, reach), "personal_spans")
-    terms = stored(disclosing_terms(columns, found, left, support), "disclosing_terms")
+    terms = stored(disclosing_terms(columns, found, left), "disclosing_terms")
     own = stored(term_spans(columns, terms), "disclosing_spans")
     joined = found.select("doc_id", "spans").join(own, "doc_id", "left")
 

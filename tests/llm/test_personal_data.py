@@ -88,5 +88,13 @@ def test_short_names_disclose_too(spark):
     assert got[4] == "term:5:9" and got[100] == ""
 
 
+def test_a_name_seen_once_or_twice_discloses(spark):
+    texts = ["ring Zorbulon on +1 (212) 555-0100", "ring Quixby on +1 (212) 555-0101", "ring Quixby on +1 (212) 555-0101"]
+    texts += [f"ring us on day {i} about the weather" for i in range(300)]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r["doc_id"]: r["spans"] for r in personal_data(df).collect()}
+    assert [got[i].split(",")[1:] for i in range(3)] == [["term:5:13"], ["term:5:11"], ["term:5:11"]] and got[100] == ""
+
+
 def test_empty_table(spark):
     assert personal_data(odd_documents(spark).limit(0)).collect() == []

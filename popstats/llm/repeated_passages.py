@@ -1,15 +1,16 @@
 """Passages that documents repeat from earlier ones, found in suffix trees split by prefix.
 
-Every word of the corpus starts a suffix. Suffixes that share a prefix belong
-to one subtree, so the corpus' suffix tree is dealt out by ranges of prefixes,
-each as long as it takes for a range to fit one task. In sorted order the
-suffixes of a range are the leaves of its subtrees, and neighbours that agree
-in ``length`` words or more hang below a node of that depth: a repeat. Repeats
-that overlap in a document join into its longest repeated passages.
-
-Most suffixes have no such node above them. Before any text is sent, hashes of
-their first ``length`` words find those that may have one; only these enter
-the trees, where whole words decide.
+A window of ``length`` words is known by its anchor: of the runs of ``length``
+// 2 words in it, the one with the smallest hash. Only suffixes that start at
+an anchor enter a tree, with the words before them that their windows reach
+back to. Equal windows have equal anchors, so those of all documents meet in
+the subtree of one prefix, which is small enough for one task; there whole
+words decide. A node that holds a window of several documents is a repeat, and
+repeats that overlap in a document join into its longest repeated passages.
+
+Most windows occur once. Hashes find those that may have a partner before any
+text is sent, and a part of the corpus sends each of its windows once, so a
+line that every page holds is no more work than another.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from __future__ import annotations
 import functools
 import uuid
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +32,8 @@ from popstats.session import fresh_output
 from popstats.sources.tables import read_table
 
 BASE = 0x9E3779B97F4A7C15
+NO_ID = np.iinfo(np.int64).min
+PIECE = ["prefix", "text", "owner", "block", "place"]
 BLOCK = pa.schema([("doc_id", pa.int64()), ("text", pa.binary())])
 
 
@@ -59,37 +63,47 @@ def word_codes(letters: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.
 
 
 class Block:
-    """Some documents with their words, each followed by one space, and the windows of ``length`` words."""
+    """Some documents in order of their ids, with their words, each followed by one space."""
 
     def __init__(self, table: pa.Table, length: int):
         self.length = length
-        self.ids = table.column("doc_id").to_pylist()
-        self.text = b"".join(table.column("text").to_pylist())
+        texts = table.column("text").to_pylist()
+        self.ids = np.array([x if x is not None else NO_ID for x in table.column("doc_id").to_pylist()], np.int64)
+        self.text = b"".join(texts)
         self.letters = np.frombuffer(self.text, np.uint8)
         self.ends = np.flatnonzero(self.letters == 32)
         self.starts = np.concatenate([np.zeros(1, np.int64), self.ends + 1])[:-1]
-        sizes = [len(x) for x in table.column("text").to_pylist()]
         #: The words before each document, and before the end.
-        self.first = np.searchsorted(self.ends, np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)]))
-        self.doc = np.repeat(np.arange(len(sizes)), np.diff(self.first))
+        self.first = np.searchsorted(self.ends, np.cumsum([0, *map(len, texts)], dtype=np.int64))
+        self.doc = np.repeat(np.arange(len(texts), dtype=np.int32), np.diff(self.first))
 
-    def count(self, buckets: int) -> None:
-        """Give equal windows one slot; a window's key tells its bucket and 32 bits of its hash."""
-        codes, n = word_codes(self.letters, self.starts, self.ends), max(0, len(self.ends) - self.length + 1)
+    def hashes(self, codes: np.ndarray, words: int) -> np.ndarray:
+        """The hash of each run of ``words`` words."""
+        n = max(0, len(codes) - words + 1)
         sums = np.zeros(n, np.uint64)
-        for k in range(self.length):
-            sums = sums * np.uint64(BASE) + codes[k : n + k]
-        sums = mixed(sums)
-        named = np.array([x is not None for x in self.ids], bool)
-        self.windows = np.flatnonzero((self.doc[:n] == self.doc[self.length - 1 :][:n]) & named[self.doc[:n]])
+        for k in range(words):
+            sums *= np.uint64(BASE)
+            sums += codes[k : n + k]
+        return mixed(sums)
+
+    def count(self, buckets: int) -> None:
+        """Give equal windows one slot; a slot's key tells its bucket and 32 bits of the hash."""
+        codes = word_codes(self.letters, self.starts, self.ends)
+        self.prefixes = self.hashes(codes, max(1, self.length // 2))
+        sums = self.hashes(codes, self.length)
+        del codes
+        n = len(sums)
+        inside = self.doc[:n] == self.doc[self.length - 1 :][:n]
+        self.windows = np.flatnonzero(inside & (self.ids != NO_ID)[self.doc[:n]]).astype(np.int32)
         sums = sums[self.windows]
         keys = ((sums >> np.uint64(32)) % np.uint64(buckets) << np.uint64(32)) | (sums & np.uint64(0xFFFFFFFF))
-        order = np.argsort(keys)
+        del sums
+        order = np.argsort(keys).astype(np.int32)
         keys = keys[order]
         new = np.ones(len(keys), bool)
         new[1:] = keys[1:] != keys[:-1]
-        self.slot = np.empty(len(keys), np.int64)
-        self.slot[order] = np.cumsum(new) - 1
+        self.slot = np.empty(len(keys), np.int32)
+        self.slot[order] = np.cumsum(new, dtype=np.int32) - 1
         self.keys = keys[new]
         self.shared = np.zeros(len(self.keys), bool)
         if len(keys):
@@ -97,19 +111,30 @@ class Block:
             self.shared = np.minimum.reduceat(docs, at) != np.maximum.reduceat(docs, at)
         self.bounds = np.searchsorted(self.keys, np.arange(buckets + 1, dtype=np.uint64) << np.uint64(32))
 
-    def owners(self, repeated: list[dict] | None) -> tuple[np.ndarray, list[bytes], dict[bytes, int]]:
-        """The windows that may repeat: their first words, their texts, and each text's smallest document here."""
+    def repeats(self, answers: list[dict] | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The windows that may repeat, the number of each one's text, and the window where each text comes first."""
         may = self.shared.copy()
-        for x in repeated or []:
+        for x in answers or []:
             low, high = self.bounds[x["bucket"]], self.bounds[x["bucket"] + 1]
             may[low:high] |= np.unpackbits(np.frombuffer(x["bits"], np.uint8), count=high - low).astype(bool)
         at = self.windows[may[self.slot]]
-        texts = [self.text[a:b] for a, b in zip(self.starts[at].tolist(), self.ends[at + self.length - 1].tolist())]
-        owner: dict[bytes, int] = {}
-        for text, doc in zip(texts, map(self.ids.__getitem__, self.doc[at].tolist())):
-            if owner.setdefault(text, doc) > doc:
-                owner[text] = doc
-        return at, texts, owner
+        known: dict[bytes, int] = {}
+        text, ends = self.text, self.ends[at + (self.length - 1)].tolist()
+        numbers = [known.setdefault(text[a:b], len(known)) for a, b in zip(self.starts[at].tolist(), ends)]
+        numbers = np.array(numbers, np.int32)
+        return at, numbers, at[np.unique(numbers, return_index=True)[1]]
+
+    def pieces(self, first: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Neighbouring windows with one anchor as one piece: its anchor's hash, first window and number of windows."""
+        anchor, least = first.copy(), self.prefixes[first]
+        for step in range(1, self.length - max(1, self.length // 2) + 1):
+            here = self.prefixes[first + step]
+            anchor[here < least] = first[here < least] + step
+            least = np.minimum(least, here)
+        new = np.ones(len(first), bool)
+        new[1:] = (np.diff(first) != 1) | (np.diff(anchor) != 0)
+        at = np.flatnonzero(new)
+        return least[at].view(np.int64), at, np.diff(np.append(at, len(first)))
 
 
 def write_blocks(documents: DataFrame, folder: str, block_bytes: int) -> DataFrame:
@@ -123,9 +148,10 @@ def write_blocks(documents: DataFrame, folder: str, block_bytes: int) -> DataFra
 
         def closed() -> pa.RecordBatch:
             name = f"{path}/{uuid.uuid4().hex}"
+            rows = pa.record_batch([pa.array(ids, pa.int64()), pa.array(texts, pa.binary())], schema=BLOCK)
             with system.open_output_stream(name) as out:
                 with pa.ipc.new_stream(out, BLOCK, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
-                    writer.write_batch(pa.record_batch([pa.array(ids, pa.int64()), pa.array(texts, pa.binary())], schema=BLOCK))
+                    writer.write_batch(rows.sort_by("doc_id"))
             words = sum(x.count(b" ") for x in texts)
             return pa.record_batch([pa.array([number]), pa.array([name]), pa.array([words])], ["block", "file", "words"])
 
@@ -146,7 +172,7 @@ def write_blocks(documents: DataFrame, folder: str, block_bytes: int) -> DataFra
 
 
 def repeated_passages(
-    documents: DataFrame, length: int = 13, block_bytes: int = 16_000_000, bucket_words: int = 2_000_000
+    documents: DataFrame, length: int = 13, block_bytes: int = 12_000_000, bucket_words: int = 2_000_000
 ) -> DataFrame:
     """Each document without the words that an earlier document has in a passage of ``length`` words or more.
 
@@ -194,51 +220,59 @@ def repeated_passages(
 
     def suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row, block in opened(batches):
-            _, _, owner = block.owners(row["repeated"])
-            texts, owners = list(owner), np.fromiter(owner.values(), np.int64, len(owner))
-            for at in range(0, len(texts), 50_000):
-                part = pa.array(texts[at : at + 50_000], pa.binary())
-                place = np.arange(at, at + len(part), dtype=np.int32)
-                columns = [part, pa.array(owners[at : at + 50_000]), pa.array(np.full(len(part), row["block"])), pa.array(place)]
-                yield pa.record_batch(columns, ["suffix", "owner", "block", "place"])
+            _, _, first = block.repeats(row["answers"])
+            prefixes, place, windows = block.pieces(first)
+            begin = first[place]
+            ends = block.ends[begin + windows + (length - 2)].tolist()
+            texts = [block.text[a:b] for a, b in zip(block.starts[begin].tolist(), ends)]
+            columns = [prefixes, texts, block.ids[block.doc[begin]], np.full(len(place), row["block"]), place]
+            rows = pa.record_batch(list(map(pa.array, columns, [pa.int64(), pa.binary()] + [pa.int64()] * 3)), PIECE)
+            yield from (rows.slice(at, 20_000) for at in range(0, len(rows), 20_000))
+
+    def later_windows(subtree: list[tuple[bytes, int, int, int]]) -> Iterator[tuple[int, int]]:
+        """Block and place of the windows that also stand in a piece of a smaller document."""
+        smallest: dict[bytes, int] = {}
+        found = []
+        for text, owner, block, place in subtree:
+            words = text.split(b" ")
+            for i in range(len(words) - length + 1):
+                window = b" ".join(words[i : i + length])
+                found.append((window, owner, block, place + i))
+                if smallest.setdefault(window, owner) > owner:
+                    smallest[window] = owner
+        return ((block, place) for window, owner, block, place in found if smallest[window] < owner)
 
     def below_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The sorted suffixes whose node also holds a smaller document; the node's smallest comes first."""
-        node, smallest = None, 0
-        for batch in batches:
-            if not len(batch):
-                continue
-            texts, owners = batch.column("suffix").to_pylist(), batch.column("owner").to_numpy()
-            later = np.empty(len(owners), bool)
-            for i, (text, owner) in enumerate(zip(texts, owners.tolist())):
-                if text != node:
-                    node, smallest = text, owner
-                later[i] = owner > smallest
-            yield batch.select(["block", "place"]).filter(pa.array(later))
+        prefix, subtree = None, []
+        for batch in chain(batches, [None]):
+            found: list[tuple[int, int]] = []
+            for following, *piece in zip(*(c.to_pylist() for c in batch.columns)) if batch else [(None,)]:
+                if following != prefix:
+                    if len(subtree) > 1:
+                        found.extend(later_windows(subtree))
+                    prefix, subtree = following, []
+                subtree.append(piece)
+            blocks, places = np.array(found, np.int64).reshape(-1, 2).T
+            yield pa.record_batch([pa.array(blocks), pa.array(places.astype(np.int32))], ["block", "place"])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row, block in opened(batches):
-            at, texts, owner = block.owners(row["repeated"])
-            for place, text in enumerate(owner):
-                owner[text] = (place, owner[text])
-            elsewhere = np.zeros(len(owner), bool)
+            at, numbers, first = block.repeats(row["answers"])
+            elsewhere = np.zeros(len(first), bool)
             elsewhere[row["places"] or []] = True
-            found = [owner[x] for x in texts]
-            places, owners = np.array(found, np.int64).reshape(-1, 2).T
-            ids = np.array([x or 0 for x in block.ids], np.int64)
-            hits = at[elsewhere[places] | (owners < ids[block.doc[at]])]
-            yield from without(block, hits)
+            owners = block.ids[block.doc[first]]
+            yield from without(block, at[elsewhere[numbers] | (owners[numbers] < block.ids[block.doc[at]])])
 
     spread = max(1, min(n_blocks, 100_000))
     hashes = blocks.select("block", "file").repartition(spread).mapInArrow(keys, "bucket int, block long, keys binary")
     answers = hashes.groupBy("bucket").applyInArrow(met, "block long, bucket int, bits binary")
-    answers = answers.groupBy("block").agg(F.collect_list(F.struct("bucket", "bits")).alias("repeated"))
+    answers = answers.groupBy("block").agg(F.collect_list(F.struct("bucket", "bits")).alias("answers"))
     asked = stored(blocks.select("block", "file").join(answers, "block", "left"), "passage_candidates")
     trees = (
         asked.repartition(spread)
-        .mapInArrow(suffixes, "suffix binary, owner long, block long, place int")
-        .repartitionByRange("suffix")
-        .sortWithinPartitions("suffix", "owner")
+        .mapInArrow(suffixes, "prefix long, text binary, owner long, block long, place long")
+        .repartition("prefix")
+        .sortWithinPartitions("prefix")
     )
     later = trees.mapInArrow(below_nodes, "block long, place int")
     later = stored(later.groupBy("block").agg(F.collect_list("place").alias("places")), "passage_repeats")
@@ -270,7 +304,7 @@ def without(block: Block, hits: np.ndarray) -> Iterator[pa.RecordBatch]:
     )
     lists = pa.ListArray.from_arrays(pa.array(np.searchsorted(owner, np.arange(len(block.ids) + 1)).astype(np.int32)), passages)
     texts = [kept[a : max(a, b - 1)].decode() for a, b in zip(ends, ends[1:])]
-    columns = [pa.array(block.ids, pa.int64()), pa.array(np.diff(block.first)), pa.array(removed), pa.array(texts, pa.string()), lists]
+    columns = [pa.array(block.ids, mask=block.ids == NO_ID), pa.array(np.diff(block.first)), pa.array(removed), pa.array(texts, pa.string()), lists]
     whole = pa.record_batch(columns, ["doc_id", "n_words", "n_removed", "kept", "removed"])
     for at in range(0, len(whole), 2000):
         yield whole.slice(at, 2000)

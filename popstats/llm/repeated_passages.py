@@ -17,7 +17,7 @@ from __future__ import annotations
 
 import functools
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import chain
 
 import numpy as np
@@ -65,7 +65,7 @@ def word_codes(letters: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.
 class Block:
     """Some documents in order of their ids, with their words, each followed by one space."""
 
-    def __init__(self, table: pa.Table, length: int):
+    def __init__(self, table: pa.Table, length: int, buckets: int):
         self.length = length
         texts = table.column("text").to_pylist()
         self.ids = np.array([x if x is not None else NO_ID for x in table.column("doc_id").to_pylist()], np.int64)
@@ -76,6 +76,7 @@ class Block:
         #: The words before each document, and before the end.
         self.first = np.searchsorted(self.ends, np.cumsum([0, *map(len, texts)], dtype=np.int64))
         self.doc = np.repeat(np.arange(len(texts), dtype=np.int32), np.diff(self.first))
+        self.count(buckets)
 
     def hashes(self, codes: np.ndarray, words: int) -> np.ndarray:
         """The hash of each run of ``words`` words."""
@@ -172,7 +173,7 @@ def write_blocks(documents: DataFrame, folder: str, block_bytes: int) -> DataFra
 
 
 def repeated_passages(
-    documents: DataFrame, length: int = 13, block_bytes: int = 12_000_000, bucket_words: int = 2_000_000
+    documents: DataFrame, length: int = 13, block_bytes: int = 10_000_000, bucket_words: int = 2_000_000
 ) -> DataFrame:
     """Each document without the words that an earlier document has in a passage of ``length`` words or more.
 
@@ -191,23 +192,25 @@ def repeated_passages(
     n_blocks, words = blocks.select(F.count("*"), F.coalesce(F.sum("words"), F.lit(0))).first()
     buckets = 1 + words // bucket_words
 
-    def opened(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[dict, Block]]:
-        system, _ = open_folder(folder)
-        for row in (x for batch in batches for x in batch.to_pylist()):
-            with system.open_input_stream(row["file"]) as source:
-                block = Block(pa.ipc.open_stream(source).read_all(), length)
-            block.count(buckets)
-            yield row, block
-
-    def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row, block in opened(batches):
-            data = pa.py_buffer((block.keys & np.uint64(0xFFFFFFFF)).astype("<u4"))
-            offsets = pa.py_buffer((block.bounds * 4).astype(np.int32))
-            packed = pa.Array.from_buffers(pa.binary(), buckets, [None, offsets, data])
-            yield pa.record_batch(
-                [pa.array(np.arange(buckets, dtype=np.int32)), pa.array(np.full(buckets, row["block"])), packed],
-                ["bucket", "block", "keys"],
-            )
+    def on_blocks(work: Callable[[dict, Block], Iterator[pa.RecordBatch]]) -> Callable:
+        """``work`` on one block after the other, each gone from memory before the next is read."""
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            system, _ = open_folder(folder)
+            for row in (x for batch in batches for x in batch.to_pylist()):
+                with system.open_input_stream(row["file"]) as source:
+                    yield from work(row, Block(pa.ipc.open_stream(source).read_all(), length, buckets))
+
+        return run
+
+    def keys(row: dict, block: Block) -> Iterator[pa.RecordBatch]:
+        data = pa.py_buffer((block.keys & np.uint64(0xFFFFFFFF)).astype("<u4"))
+        offsets = pa.py_buffer((block.bounds * 4).astype(np.int32))
+        packed = pa.Array.from_buffers(pa.binary(), buckets, [None, offsets, data])
+        yield pa.record_batch(
+            [pa.array(np.arange(buckets, dtype=np.int32)), pa.array(np.full(buckets, row["block"])), packed],
+            ["bucket", "block", "keys"],
+        )
 
     def met(table: pa.Table) -> pa.Table:
         """Which keys of a bucket more than one block holds, as a bit for each."""
@@ -218,16 +221,15 @@ def repeated_passages(
         bits = [np.packbits(twice[np.searchsorted(twice, x)] == x).tobytes() for x in parts]
         return pa.table([table.column("block"), table.column("bucket"), pa.array(bits, pa.binary())], ["block", "bucket", "bits"])
 
-    def suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row, block in opened(batches):
-            _, _, first = block.repeats(row["answers"])
-            prefixes, place, windows = block.pieces(first)
-            begin = first[place]
-            ends = block.ends[begin + windows + (length - 2)].tolist()
-            texts = [block.text[a:b] for a, b in zip(block.starts[begin].tolist(), ends)]
-            columns = [prefixes, texts, block.ids[block.doc[begin]], np.full(len(place), row["block"]), place]
-            rows = pa.record_batch(list(map(pa.array, columns, [pa.int64(), pa.binary()] + [pa.int64()] * 3)), PIECE)
-            yield from (rows.slice(at, 20_000) for at in range(0, len(rows), 20_000))
+    def suffixes(row: dict, block: Block) -> Iterator[pa.RecordBatch]:
+        _, _, first = block.repeats(row["answers"])
+        prefixes, place, windows = block.pieces(first)
+        begin = first[place]
+        ends = block.ends[begin + windows + (length - 2)].tolist()
+        texts = [block.text[a:b] for a, b in zip(block.starts[begin].tolist(), ends)]
+        columns = [prefixes, texts, block.ids[block.doc[begin]], np.full(len(place), row["block"]), place]
+        rows = pa.record_batch(list(map(pa.array, columns, [pa.int64(), pa.binary()] + [pa.int64()] * 3)), PIECE)
+        yield from (rows.slice(at, 20_000) for at in range(0, len(rows), 20_000))
 
     def later_windows(subtree: list[tuple[bytes, int, int, int]]) -> Iterator[tuple[int, int]]:
         """Block and place of the windows that also stand in a piece of a smaller document."""
@@ -255,29 +257,28 @@ def repeated_passages(
             blocks, places = np.array(found, np.int64).reshape(-1, 2).T
             yield pa.record_batch([pa.array(blocks), pa.array(places.astype(np.int32))], ["block", "place"])
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row, block in opened(batches):
-            at, numbers, first = block.repeats(row["answers"])
-            elsewhere = np.zeros(len(first), bool)
-            elsewhere[row["places"] or []] = True
-            owners = block.ids[block.doc[first]]
-            yield from without(block, at[elsewhere[numbers] | (owners[numbers] < block.ids[block.doc[at]])])
+    def cut(row: dict, block: Block) -> Iterator[pa.RecordBatch]:
+        at, numbers, first = block.repeats(row["answers"])
+        elsewhere = np.zeros(len(first), bool)
+        elsewhere[row["places"] or []] = True
+        owners = block.ids[block.doc[first]]
+        yield from without(block, at[elsewhere[numbers] | (owners[numbers] < block.ids[block.doc[at]])])
 
     spread = max(1, min(n_blocks, 100_000))
-    hashes = blocks.select("block", "file").repartition(spread).mapInArrow(keys, "bucket int, block long, keys binary")
+    hashes = blocks.select("block", "file").repartition(spread).mapInArrow(on_blocks(keys), "bucket int, block long, keys binary")
     answers = hashes.groupBy("bucket").applyInArrow(met, "block long, bucket int, bits binary")
     answers = answers.groupBy("block").agg(F.collect_list(F.struct("bucket", "bits")).alias("answers"))
-    asked = stored(blocks.select("block", "file").join(answers, "block", "left"), "passage_candidates")
+    asked = stored(blocks.select("block", "file").join(answers.hint("merge"), "block", "left"), "passage_candidates")
     trees = (
         asked.repartition(spread)
-        .mapInArrow(suffixes, "prefix long, text binary, owner long, block long, place long")
+        .mapInArrow(on_blocks(suffixes), "prefix long, text binary, owner long, block long, place long")
         .repartition("prefix")
         .sortWithinPartitions("prefix")
     )
     later = trees.mapInArrow(below_nodes, "block long, place int")
     later = stored(later.groupBy("block").agg(F.collect_list("place").alias("places")), "passage_repeats")
     result = "doc_id long, n_words long, n_removed long, kept string, removed array<struct<start: int, end: int>>"
-    return asked.join(later, "block", "left").repartition(spread).mapInArrow(cut, result)
+    return asked.join(later.hint("merge"), "block", "left").repartition(spread).mapInArrow(on_blocks(cut), result)
 
 
 def without(block: Block, hits: np.ndarray) -> Iterator[pa.RecordBatch]:

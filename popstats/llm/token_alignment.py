@@ -118,6 +118,12 @@ def byte_of_sign() -> dict[str, int]:
     return {chr(b): b for b in prints} | {chr(256 + i): b for i, b in enumerate(others)}
 
 
+def distinct(values: np.ndarray) -> np.ndarray:
+    """The sorted values without repeats."""
+    ordered = np.sort(values)
+    return ordered[np.concatenate([np.ones(min(1, len(ordered)), bool), ordered[1:] != ordered[:-1]])]
+
+
 def ragged(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """start, start + 1, ... for each start, ``size`` numbers each, in a row."""
     return np.arange(sizes.sum()) + np.repeat(starts - (np.cumsum(sizes) - sizes), sizes)
@@ -126,7 +132,7 @@ def ragged(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
 class Aligner:
     """Aligns stretches of text and remembers them; ``limit`` bounds how many."""
 
-    def __init__(self, path_a: str, path_b: str, limit: int = 600_000):
+    def __init__(self, path_a: str, path_b: str, limit: int = 1_200_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.a = Tokenizer.from_file(path_a)
         self.a.encode_special_tokens = True
@@ -147,16 +153,25 @@ class Aligner:
 
     def forget(self) -> None:
         self.known: dict[str, int] = {}
-        #: By stretch: ids of both, groups, links, where its links begin; best links and sum of counts. -1 ids: not aligned.
+        #: By stretch: ids of both (-1: not aligned), groups, links, where its links begin; best links and sum of counts.
         self.table = np.zeros((0, 7), np.int64)
         self.links = np.zeros(0, np.int64)
         self.groups: list[str] = []
+        self.new: list[tuple[np.ndarray, np.ndarray]] = []
 
     def use_counts(self, counts: PairCounts | None) -> None:
-        """From now on look up links in ``counts`` and keep the groups as text; without counts do neither."""
-        if counts is not self.counts:
-            self.counts = counts
-            self.forget()
+        """From now on look up the links of stretches in ``counts``."""
+        if counts is not None and counts is not self.counts:
+            self.look_up(counts, self.table, self.links)
+        self.counts = counts
+
+    @staticmethod
+    def look_up(counts: PairCounts, rows: np.ndarray, links: np.ndarray) -> None:
+        """Fill in the best links and the sum of counts of stretches whose links stand in a row."""
+        ends = np.cumsum(rows[:, 3])
+        for column, values in zip((6, 5), counts(links)):
+            sums = np.concatenate([[0], np.cumsum(values)])
+            rows[:, column] = sums[ends] - sums[ends - rows[:, 3]]
 
     def stretches(self, text: str) -> list[str]:
         """The text cut before each space or line end between words; a stretch's own first space is left out."""
@@ -177,6 +192,12 @@ class Aligner:
         for x in new:
             if x not in self.known:
                 self.learn([x])
+        if self.new:
+            rows, links = (np.concatenate(x) for x in zip(*self.new))
+            rows[:, 4] = len(self.links) + np.cumsum(rows[:, 3]) - rows[:, 3]
+            if self.counts:
+                self.look_up(self.counts, rows, links)
+            self.table, self.links, self.new = np.concatenate([self.table, rows]), np.concatenate([self.links, links]), []
         return [np.array(list(map(self.known.__getitem__, parts)), np.int64) for parts in split]
 
     def learn(self, parts: list[str]) -> None:
@@ -193,8 +214,7 @@ class Aligner:
                     self.learn([x])
                 return
             a, b = [], []
-        first = len(self.table)
-        self.known.update(zip(parts, range(first, first + len(parts))))
+        self.known.update(zip(parts, range(len(self.groups), len(self.groups) + len(parts))))
         ids_a, ids_b = np.array(a, np.int64), np.array(b, np.int64)
         ends_a, ends_b = np.cumsum(self.sizes_a[ids_a]), np.cumsum(self.sizes_b[ids_b])
         ends = np.intersect1d(ends_a, ends_b, assume_unique=True)
@@ -205,30 +225,19 @@ class Aligner:
         partners = in_b[group_a]
         links = np.repeat(ids_a, partners) * self.ids_b + ids_b[ragged(from_b[group_a], partners)]
 
-        def by_part(parts_of: np.ndarray, values: np.ndarray | None = None) -> np.ndarray:
-            return np.bincount(parts_of, values, minlength=len(parts)).astype(np.int64)
-
         rows = np.zeros((len(parts), 7), np.int64)
-        rows[:, 0], rows[:, 1], rows[:, 2] = by_part(part[group_a]), by_part(part[group_b]), by_part(part)
-        of_link = np.repeat(part[group_a], partners)
-        rows[:, 3] = by_part(of_link)
-        rows[:, 4] = len(self.links) + np.cumsum(rows[:, 3]) - rows[:, 3]
+        for column, of in enumerate((part[group_a], part[group_b], part, np.repeat(part[group_a], partners))):
+            rows[:, column] = np.bincount(of, minlength=len(parts))
         if not a:
             rows[:, 0] = -1
-        if self.counts:
-            docs, best = self.counts(links)
-            rows[:, 5], rows[:, 6] = by_part(of_link, best), by_part(of_link, docs)
-            cuts_a, cuts_b = (np.concatenate([[0], np.cumsum(x)]).tolist() for x in (in_a, in_b))
-            names_a, names_b = list(map(str, a)), list(map(str, b))
-            texts = [
-                f"{','.join(names_a[i:j])}|{','.join(names_b[k:m])}"
-                for i, j, k, m in zip(cuts_a, cuts_a[1:], cuts_b, cuts_b[1:])
-            ]
-            at = np.concatenate([[0], np.cumsum(rows[:, 2])]).tolist()
-            self.groups.extend(";".join(texts[i:j]) for i, j in zip(at, at[1:]))
-        else:
-            self.links = np.concatenate([self.links, links])
-        self.table = np.concatenate([self.table, rows])
+        self.new.append((rows, links))
+        cuts_a, cuts_b = (np.concatenate([[0], np.cumsum(x)]).tolist() for x in (in_a, in_b))
+        names_a, names_b = list(map(str, a)), list(map(str, b))
+        texts = [
+            f"{','.join(names_a[i:j])}|{','.join(names_b[k:m])}" for i, j, k, m in zip(cuts_a, cuts_a[1:], cuts_b, cuts_b[1:])
+        ]
+        at = np.concatenate([[0], np.cumsum(rows[:, 2])]).tolist()
+        self.groups.extend(";".join(texts[i:j]) for i, j in zip(at, at[1:]))
 
 
 @functools.lru_cache(maxsize=1)
@@ -265,17 +274,16 @@ def linked_documents(batches: Iterator[pa.RecordBatch], ready: Callable[[], Alig
     for _, texts in sliced(batches):
         found = []
         for doc, stretches in enumerate(known.numbers(texts)):
-            distinct = np.unique(stretches)
-            if len(distinct) and known.table[distinct, 0].min() >= 0:
-                found.append((doc, distinct))
+            once = distinct(stretches)
+            if len(once) and known.table[once, 0].min() >= 0:
+                found.append((doc, once))
         if not found:
             continue
         stretch = np.concatenate([x for _, x in found])
         links = known.table[stretch, 3]
         doc = np.repeat(np.repeat([d for d, _ in found], [len(x) for _, x in found]), links)
         codes = known.links[ragged(known.table[stretch, 4], links)]
-        once = np.unique(doc << 40 | codes) & ((1 << 40) - 1)
-        held.append(np.unique(once, return_counts=True))
+        held.append(np.unique(distinct(doc << 40 | codes) & ((1 << 40) - 1), return_counts=True))
         if sum(len(x) for x, _ in held) > 4_000_000:
             held = [merged()]
     if held:
@@ -319,11 +327,11 @@ def aligned_tokens(documents: DataFrame, path_a: str | None = None, path_b: str
     def summed(table: pa.Table) -> pa.Table:
         """The perfect hash of a shard's pairs and the sum of the tasks' counts; all pairs of a first id are here."""
         codes, docs = (np.frombuffer(b"".join(table.column(c).to_pylist()), "<i8") for c in ("codes", "docs"))
-        distinct = np.unique(codes)
-        number = PerfectHash.of(distinct)
-        total, keys = np.zeros(len(distinct), np.int64), np.empty(len(distinct), np.int64)
+        pairs = distinct(codes)
+        number = PerfectHash.of(pairs)
+        total, keys = np.zeros(len(pairs), np.int64), np.empty(len(pairs), np.int64)
         np.add.at(total, number(codes), docs)
-        keys[number(distinct)] = distinct
+        keys[number(pairs)] = pairs
         first = keys // ids_b
         most = np.zeros(first.max(initial=0) + 1, np.int64)
         np.maximum.at(most, first, total)

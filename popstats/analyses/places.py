@@ -18,11 +18,12 @@ from popstats.layouts import (
     ADULT_SINGLE_RACE_CELLS,
     LEVEL_CONGRESSIONAL_DISTRICT,
     LEVEL_PLACE,
+    LEVEL_PLACE_IN_COUNTY,
     RACE_GROUPS,
 )
 from popstats.operators.lookups import with_area_names
 from popstats.operators.periods import with_prior
-from popstats.operators.ranking import top_k_per_group
+from popstats.operators.ranking import first_per_group, top_k_per_group
 from popstats.operators.records import level_records
 from popstats.sources.tables import PLACE_DISTRICT_COUNTS, PLACE_NAMES, on_tables
 
@@ -91,6 +92,29 @@ def congressional_district_race(places: DataFrame) -> DataFrame:
     )
 
 
+def county_largest_place(places: DataFrame, place_names: DataFrame) -> DataFrame:
+    """The most populous place in each county per census; everything comes from that place's one record.
+
+    Only the people who live in the county count. Unincorporated places take
+    part; ties go to the lower place code.
+    """
+    codes = ["STATE", "COUNTY", "PLACE"]
+    placed = F.concat(*codes).isNotNull()
+    recs = level_records(places, LEVEL_PLACE_IN_COUNTY, [*codes, "PLACECC", "POP100", "HU100", "AREALAND"], placed)
+    order = [F.col("POP100").desc_nulls_last(), F.col("PLACE").asc(), F.col("LOGRECNO").asc()]
+    largest = first_per_group(recs, ["STATE", "COUNTY", "YEAR"], order).select(
+        *[F.col(c).alias(c.lower()) for c in ("STATE", "COUNTY", "YEAR", "PLACE")],
+        F.col("PLACECC").alias("place_class"),
+        F.col("POP100").alias("population"),
+        F.col("HU100").alias("housing_units"),
+        F.col("AREALAND").alias("land_area"),
+    )
+    return _with_place_names(largest, place_names).select(
+        "state", "county", "year", "place", "place_name", "place_class", "population", "housing_units", "land_area"
+    )
+
+
 place_population_job = on_tables(place_population, PLACE_DISTRICT_COUNTS, PLACE_NAMES)
 city_diversity_top10_job = on_tables(city_diversity_top10, PLACE_DISTRICT_COUNTS, PLACE_NAMES)
 congressional_district_race_job = on_tables(congressional_district_race, PLACE_DISTRICT_COUNTS)
+county_largest_place_job = on_tables(county_largest_place, PLACE_DISTRICT_COUNTS, PLACE_NAMES)

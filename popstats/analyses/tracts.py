@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from popstats.functions.measures import percent
 from popstats.layouts import LEVEL_TRACT
+from popstats.operators.components import linked_groups
 from popstats.operators.records import level_records
 from popstats.sources.tables import AREA_COUNTS, TRACT_RELATIONSHIP, on_tables
 
@@ -61,4 +62,42 @@ def tract_change_2020_boundaries(area: DataFrame, relationship: DataFrame) -> Da
     )
 
 
+def tract_comparable_groups(area: DataFrame, relationship: DataFrame) -> DataFrame:
+    """The smallest groups of tracts that cover the same ground in 2010 and 2020, with the counts of both years.
+
+    Tracts were split, merged and renumbered, so a code may name other ground
+    in each census. Tracts that share land belong together, and so do those
+    linked through others; nothing is estimated, unlike counts spread by area.
+    """
+    overlaps = relationship.select(
+        F.concat(F.lit("2010:"), "GEOID_TRACT_10").alias("before"), F.concat(F.lit("2020:"), "GEOID_TRACT_20").alias("after")
+    )
+    members = linked_groups(overlaps, "before", "after").select(
+        "group", F.substring("member", 1, 4).alias("census"), F.substring("member", 6, 100).alias("tract")
+    )
+    before, after = (
+        members.where(F.col("census") == str(year))
+        .join(tract_counts(area, year), "tract", "left")
+        .groupBy("group")
+        .agg(
+            F.array_sort(F.collect_list("tract")).alias(f"tracts_{year}"),
+            *[F.sum(f"{count}_{year}").alias(f"{count}_{year}") for count in ("pop", "housing")],
+        )
+        for year in (2010, 2020)
+    )
+    pop_change = F.col("pop_2020") - F.col("pop_2010")
+    return before.join(after, "group").select(
+        F.col("tracts_2020")[0].alias("group_id"),
+        "tracts_2010",
+        "tracts_2020",
+        "pop_2010",
+        "pop_2020",
+        pop_change.alias("pop_change"),
+        percent(pop_change, "pop_2010").alias("pop_growth_pct"),
+        "housing_2010",
+        "housing_2020",
+    )
+
+
 tract_change_2020_boundaries_job = on_tables(tract_change_2020_boundaries, AREA_COUNTS, TRACT_RELATIONSHIP)
+tract_comparable_groups_job = on_tables(tract_comparable_groups, AREA_COUNTS, TRACT_RELATIONSHIP)

@@ -150,6 +150,7 @@ LEVEL_COUNTY = "050"
 LEVEL_COUNTY_URBAN_RURAL = "085"
 LEVEL_TRACT = "140"
 LEVEL_BLOCK_GROUP = "150"
+LEVEL_PLACE_IN_COUNTY = "155"
 LEVEL_PLACE = "160"
 LEVEL_METRO = "310"
 LEVEL_METRO_STATE_PART = "320"

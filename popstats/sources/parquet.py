@@ -7,6 +7,7 @@ planning time, so reading one census never lists or opens the others.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -34,6 +35,18 @@ def scan_year(spark: SparkSession, root: str, year: int, schema: StructType | No
     return df.where(F.col("YEAR") == F.lit(year)).drop("YEAR")
 
 
-def scan_glob(spark: SparkSession, root: str, pattern: str) -> DataFrame:
-    """Read leaf files matching a glob under ``root``; partition columns come from ``basePath``."""
-    return spark.read.option("basePath", root).parquet(f"{root.rstrip('/')}/{pattern}")
+def scan_glob(spark: SparkSession, root: str, pattern: str, schema: StructType | None = None) -> DataFrame:
+    """The rows of the files under ``root`` whose path matches ``pattern``, folder values as columns.
+
+    Files that don't match are not listed, let alone read. Pass ``schema`` to
+    fix the types of the folder columns. No match gives no rows.
+    """
+    reader = spark.read.option("basePath", root)
+    if schema is not None:
+        reader = reader.schema(schema)
+    try:
+        return reader.parquet(f"{root.rstrip('/')}/{pattern}")
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema or scan_dataset(spark, root).schema)

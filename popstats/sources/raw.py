@@ -90,12 +90,12 @@ def geo_field(name: str, strip_delimited: bool = False) -> Column:
     return F.expr(f"CAST(CASE {' '.join(branches)} END AS {kind})").alias(name)
 
 
-def decoded_geo_lines(geo_lines: DataFrame) -> DataFrame:
-    """Geography lines with the year, the Latin-1 text and, for 2020, the split fields."""
+def decoded_geo_lines(geo_lines: DataFrame, *keep: str) -> DataFrame:
+    """Geography lines with the year, the Latin-1 text, for 2020 the split fields, and the columns ``keep``."""
     text = F.decode(F.col("record"), LATIN_1)
     year = file_year("file_name")
     parts = F.when(year == 2020, F.split(text, r"\|", -1))
-    return geo_lines.select("file_name", "line_no", year.alias("year"), text.alias("_text"), parts.alias("_parts"))
+    return geo_lines.select("file_name", "line_no", year.alias("year"), text.alias("_text"), parts.alias("_parts"), *keep)
 
 
 def scan_geo(geo_lines: DataFrame, fields: list[str] | None = None, strip_delimited: bool = False) -> DataFrame:
@@ -125,13 +125,13 @@ def scan_geo_delimited(geo_lines: DataFrame) -> DataFrame:
     return scan_geo(geo_lines.where(file_year("file_name") == 2020))
 
 
-def segment_parts(segment_lines: DataFrame) -> DataFrame:
-    """Segment lines with year, segment number and the split field array."""
+def segment_parts(segment_lines: DataFrame, *keep: str) -> DataFrame:
+    """Segment lines with year, segment number, the split field array and the columns ``keep``."""
     year = file_year("file_name")
     sep = F.when(year == 2020, F.lit(r"\|")).otherwise(F.lit(","))
     parts = F.split(F.col("record"), sep, -1)
     return segment_lines.select(
-        "file_name", "line_no", year.alias("year"), segment_number("file_name").alias("segment"), parts.alias("_parts")
+        "file_name", "line_no", year.alias("year"), segment_number("file_name").alias("segment"), parts.alias("_parts"), *keep
     )
 
 
@@ -150,6 +150,11 @@ def cell_value(position: int, parts: str = "_parts") -> Column:
     return F.expr(_sql_number(_sql_part(position, parts)))
 
 
+def segment_link_fields() -> list[Column]:
+    """FILEID, STUSAB and LOGRECNO of a split segment line."""
+    return [_link_text(1).alias("FILEID"), _link_text(2).alias("STUSAB"), cell_value(len(SEGMENT_LINK_FIELDS)).alias("LOGRECNO")]
+
+
 def _link_text(position: int) -> Column:
     return F.expr(_sql_text(_sql_part(position), True))
 
@@ -208,9 +213,7 @@ def segment_records(segment_lines: DataFrame, segment: int, cells: list[str]) ->
         "file_name",
         "line_no",
         "year",
-        _link_text(1).alias("FILEID"),
-        _link_text(2).alias("STUSAB"),
-        cell_value(offset).alias("LOGRECNO"),
+        *segment_link_fields(),
         *cols,
     )
 

@@ -52,6 +52,8 @@ def read_csv_lookup(spark: SparkSession, path: str) -> DataFrame:
     """Read a lookup delivered as a header CSV, every column as text.
 
     No type inference: codes such as '01' or '007' keep their leading zeros,
-    and joins compare codes as the facts store them.
+    and joins compare codes as the facts store them. Quoted fields may hold
+    commas, line breaks and doubled quotes.
     """
-    return spark.read.option("header", True).option("inferSchema", False).option("encoding", "UTF-8").csv(path)
+    options = {"header": True, "inferSchema": False, "encoding": "UTF-8", "multiLine": True, "escape": '"'}
+    return spark.read.options(**options).csv(path)

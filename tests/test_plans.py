@@ -12,10 +12,10 @@ import tempfile
 
 import pytest
 
-from popstats.analyses import area, composition, growth, housing, places, profile, quality, race, stats, tracts
+from popstats.analyses import apportionment, area, composition, growth, housing, places, profile, quality, race, stats, tracts
 from popstats.sources.parquet import scan_year
 
-MODULES = (growth, race, composition, places, tracts, area, housing, profile, quality, stats)
+MODULES = (apportionment, growth, race, composition, places, tracts, area, housing, profile, quality, stats)
 JOBS = sorted(
     (f"{m.__name__.rsplit('.', 1)[1]}.{name}", getattr(m, name))
     for m in MODULES

@@ -16,7 +16,7 @@ import os
 import re
 import uuid
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +31,8 @@ from popstats.session import fresh_output
 from popstats.sources.tables import read_table
 
 TOKENIZER = "word_bpe_49k.json"
+#: Signs that stand apart from the letters before them, without those of control strings and contractions.
+PUNCTUATION = "!\"#$%&()*+,-./:;=?@[\\]^_`{}~"
 FILES = "shard int, ids_file string, index_file string, documents long, tokens long"
 
 
@@ -38,7 +40,9 @@ class WordTokenizer:
     """Encodes texts with a tokenizer file that treats words apart by white space on their own.
 
     Each distinct word is encoded once and kept as bytes, so a text's ids are
-    the joined bytes of its words. ``limit`` bounds the kept words.
+    the joined bytes of its words. ``limit`` bounds the kept words. The tokenizer
+    treats letters and the punctuation after them apart as well, so new words
+    are put together from such parts, which are far fewer.
     """
 
     def __init__(self, path: str, limit: int = 1_000_000):
@@ -46,7 +50,10 @@ class WordTokenizer:
         self.tokenizer = Tokenizer.from_file(path)
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self.known: dict[bytes, bytes] = {}
+        self.parts: dict[str, bytes] = {}
         self.limit = limit
+        self.last = np.zeros(self.tokenizer.get_vocab_size(), bool)
+        self.last[[i for token, i in self.tokenizer.get_vocab().items() if token.endswith("</w>")]] = True
 
     def encode(self, texts: list[bytes]) -> Iterator[bytes]:
         """The ids of each text as packed integers of ``dtype``, worked out for some texts at a time."""
@@ -63,14 +70,42 @@ class WordTokenizer:
         known = self.known
         if len(known) > self.limit:
             known.clear()
-        new = list({w for words in split for w in words if w not in known})
-        for at in range(0, len(new), 10_000):
-            part = new[at : at + 10_000]
-            encoded = self.tokenizer.encode_batch_fast([w.decode() for w in part], add_special_tokens=False)
-            known.update((w, np.array(e.ids, self.dtype).tobytes()) for w, e in zip(part, encoded))
+        self.learn({w for words in split for w in words if w not in known})
         return [b"".join(map(known.__getitem__, words)) for words in split]
 
 
+    def learn(self, words: Iterable[bytes]) -> None:
+        """Encode new words, those of letters with punctuation after them by parts."""
+        split, whole = [], []
+        for word in words:
+            text = word.decode()
+            letters = text.rstrip(PUNCTUATION)
+            if letters.isalpha():
+                split.append((word, letters.lower() if letters.isascii() else letters, text[len(letters) :]))
+            else:
+                whole.append(text)
+        if len(self.parts) > self.limit // 2:
+            self.parts.clear()
+        new = list({x for _, *both in split for x in both if x not in self.parts})
+        rows = [new[at : at + 500] for at in range(0, len(new), 500)]
+        for row, ids in zip(rows, self.ids_of([" ".join(row) for row in rows])):
+            ends = np.flatnonzero(self.last[ids]) + 1
+            if len(ends) == len(row) - ("" in row):
+                size, data = ids.itemsize, ids.tobytes()
+                cuts = (np.concatenate([[0], ends]) * size).tolist()
+                self.parts.update(zip(filter(None, row), (data[a:b] for a, b in zip(cuts, cuts[1:]))))
+            else:
+                self.parts.update(zip(row, (x.tobytes() for x in self.ids_of(row))))
+        self.parts[""] = b""
+        self.known.update((word, self.parts[letters] + self.parts[rest]) for word, letters, rest in split)
+        self.known.update(zip((x.encode() for x in whole), (x.tobytes() for x in self.ids_of(whole))))
+
+    def ids_of(self, texts: list[str]) -> Iterator[np.ndarray]:
+        for at in range(0, len(texts), 10_000):
+            for x in self.tokenizer.encode_batch_fast(texts[at : at + 10_000], add_special_tokens=False):
+                yield np.array(x.ids, self.dtype)
+
+
 @functools.lru_cache(maxsize=1)
 def word_tokenizer(path: str) -> WordTokenizer:
     """One tokenizer per worker process, so tasks share the words encoded before."""

@@ -17,6 +17,7 @@ import string
 from collections import Counter
 from collections.abc import Iterator
 
+import ahocorasick
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -33,6 +34,7 @@ LOOKALIKES = {
 #: What a word loses at its ends before it is restored.
 PUNCTUATION = "".join(set(string.punctuation) - set(LOOKALIKES)) + "“”„‘’«»¿¡…–—"
 TWICE = re.compile(r"(.)\1")
+RUN = re.compile(r"(.)\1+", re.S)
 #: Natural logarithms of what the channel does to a character.
 SWAPPED, REPEATED, LEFT_OUT = -1.0, -0.5, -0.5
 #: The same for a letter that was doubled, and for a word that was parted by a space.
@@ -154,6 +156,11 @@ def parts_of(word: str) -> set[str]:
     return {marked} | {marked[i : i + n] for n in (6, 8) for i in range(len(marked) - n + 1)}
 
 
+def single(text: str) -> str:
+    """The text with each run of one character written once."""
+    return RUN.sub(r"\1", text) if TWICE.search(text) else text
+
+
 class ToxicityModel:
     """Evidence of word parts, and a logistic curve over a text's evidence.
 
@@ -169,6 +176,8 @@ class ToxicityModel:
         #: What a learned part at the start of a word may begin with.
         self.openings: set[str] = set()
         self.restored = WordMemo(self.plain)
+        self.may_open = WordMemo(self.opens)
+        self.learn_filters()
         self.weights = np.zeros(6)
         if not texts:
             return
@@ -183,6 +192,7 @@ class ToxicityModel:
             if odds - usual > least:
                 self.parts[part] = odds - usual - least
         self.openings = {part[1:i] for part in self.parts if part[0] == "^" for i in range(2, len(part))}
+        self.learn_filters()
         memo = WordMemo(self.evidence)
         features = np.array([self.features(x, memo) for x in texts])
         labels, weights = np.array(toxic, float), self.weights
@@ -193,6 +203,7 @@ class ToxicityModel:
             weights = weights + np.linalg.solve(curve, features.T @ (labels - chance) - penalty @ weights)
         self.weights = weights
         self.restored.clear()
+        self.may_open.clear()
 
     @staticmethod
     def words(text: bytes) -> list[bytes]:
@@ -202,21 +213,46 @@ class ToxicityModel:
     def plain(self, word: bytes) -> str:
         return "".join(filter(str.isalpha, self.channel.restore(word.decode().lower())))
 
+    def learn_filters(self) -> None:
+        """What learned parts and openings look like with every letter written once.
+
+        Restoring a word of letters only leaves out doubled ones. If it holds
+        no part when all are left out, it holds none in any reading.
+        """
+        self.single_parts = ahocorasick.Automaton()
+        for part in self.parts:
+            self.single_parts.add_word(single(part), 1)
+        self.single_parts.make_automaton()
+        self.single_openings = set(map(single, self.openings))
+        self.beginnings = self.openings | {part[1:] for part in self.parts if part[0] == "^"}
+
     def evidence(self, word: bytes) -> float:
+        text = word.decode().strip(PUNCTUATION)
+        if text.isalpha() and (not self.parts or next(self.single_parts.iter(single(f"^{text}$")), None) is None):
+            return 0.0
         return self.strongest(self.restored[word])
 
+    def opens(self, word: bytes) -> bool:
+        """Whether the word may be the first piece of a parted one."""
+        text = word.decode().strip(PUNCTUATION)
+        return not (text.isalpha() and single(text) not in self.single_openings) and self.restored[word] in self.openings
+
     def strongest(self, plain: str) -> float:
         return max(map(self.parts.get, parts_of(plain) & self.parts.keys()), default=0.0)
 
     def parted(self, words: list[bytes]) -> list[float]:
         """The evidence of words that were parted by spaces, apart from those of single characters only."""
-        plain, found = list(map(self.restored.__getitem__, words)), []
-        for at in [i for i, x in enumerate(plain) if x in self.openings]:
-            whole, pieces = plain[at], [plain[at]]
-            for piece in itertools.islice(plain, at + 1, None):
+        found = []
+        for at in np.flatnonzero(np.fromiter(map(self.may_open.__getitem__, words), bool, len(words))).tolist():
+            whole = self.restored[words[at]]
+            pieces = [whole]
+            for following in range(at + 1, len(words)):
+                text = words[following].decode().strip(PUNCTUATION)
+                if text.isalpha() and whole + text[0] not in self.beginnings:
+                    break
                 known = len(whole) + 1
-                whole += piece
-                pieces.append(piece)
+                pieces.append(self.restored[words[following]])
+                whole += pieces[-1]
                 marked = f"^{whole}$"
                 # The part must reach into the last piece, or the pieces before tell as much.
                 if any(len(x) > known and x in self.parts for x in (marked, marked[:6], marked[:8])):
@@ -243,21 +279,21 @@ def toxicity(
     folds: int = 5,
     held_out: int = 0,
     sample_documents: int = 4000,
-    sample_characters: int = 8_000,
 ) -> DataFrame:
     """``doc_id``, ``held_out``, ``score`` (0 to 1) and ``predicted`` (1 from a score of 0.5) of every row.
 
     The word evidence is learned from labelled documents outside the held-out
-    fold: the ``sample_documents`` that come first by a hash of their id, with
-    ``sample_characters`` characters of each. The character model covers all
-    documents. Null texts count as empty; other columns are ignored. Without
-    labels every score is 0.5.
+    fold: the ``sample_documents`` that come first by a hash of their id, each with
+    its whole text. The character model covers all documents. A document with
+    both labels counts as toxic. Rows that repeat an id are scored each by its own
+    text. Null texts count as empty; other columns are ignored. Without labels
+    every score is 0.5.
     """
     spark = documents.sparkSession
     known = labels.where((F.col("toxic").isin(0, 1)) & (fold("doc_id", folds) != held_out)).select("doc_id", "toxic")
-    chosen = known.dropDuplicates(["doc_id"]).orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_documents)
-    texts = documents.select("doc_id", F.substring("text", 1, sample_characters).alias("text"))
-    sample = texts.join(F.broadcast(chosen), "doc_id").select(F.encode(F.coalesce("text", F.lit("")), "UTF-8"), "toxic").collect()
+    chosen = known.groupBy("doc_id").agg(F.max("toxic").alias("toxic")).orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_documents)
+    texts = documents.select("doc_id", F.encode(F.coalesce("text", F.lit("")), "UTF-8").alias("text"))
+    sample = texts.join(F.broadcast(chosen), "doc_id").select("text", "toxic").collect()
     model = ToxicityModel([bytes(x) for x, _ in sample], [int(y) for _, y in sample], Channel(letter_counts(documents)))
     shared = spark.sparkContext.broadcast(model)
 

@@ -4,14 +4,14 @@ The pages of a host are merged into one tree: elements of the same path of
 tags, classes and roles are one style node. A node whose content is the same
 on page after page tells nothing about a page, so its entropy over the host's
 pages is low. Branches of low importance are taken out of every page, and with them
-the parts that name themselves as menus, notices, adverts or comments.
+the parts that name themselves as menus, notices, adverts or comments. How
+long a part is never decides whether it stays.
 """
 
 from __future__ import annotations
 
 import html
 import re
-from collections import Counter
 from collections.abc import Container, Iterable, Iterator
 from functools import lru_cache
 
@@ -33,7 +33,7 @@ INLINE = frozenset(
     " sub sup time tt u var br wbr img".split()
 )
 #: Elements beside the article.
-ASIDE = frozenset("head nav header footer aside form button dialog menu".split())
+ASIDE = frozenset("head nav header footer aside button dialog menu".split())
 #: Words of a class, an id or a role that name a part beside the article.
 ASIDE_WORDS = frozenset(
     "ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies"
@@ -42,24 +42,42 @@ ASIDE_WORDS = frozenset(
 )
 #: An element that a new one of these kinds closes if it is still open.
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
-#: Names of the readers' comments. These may be longer than the article, so their length tells nothing.
+#: Names of the readers' comments.
 COMMENTS = frozenset("comment comments disqus disqus_thread".split())
+#: First and last words of names that say how a page is laid out, as in "no-sidebar" or "comment-open".
+LAYOUT_FIRST = frozenset("has no with without".split())
+LAYOUT_LAST = frozenset("closed layout open".split())
+#: Words in the names of article elements that only point to another page.
+TEASERS = frozenset("card preview teaser tile".split())
 CONTAINERS = frozenset("ul ol dl table article section div body main blockquote".split())
 
 TAG = re.compile(r"""<(/?)([a-zA-Z][^\s/>]*+)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>""")
 NAMES = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 
 
+def words_of(name: str) -> list[str]:
+    return re.split("[_-]+", name)
+
+
 @lru_cache(1 << 16)
-def aside_names(names: str) -> frozenset[str]:
-    """Those of an element's names that have a word for a part beside the article."""
-    return frozenset(x for x in names.lower().split() if not ASIDE_WORDS.isdisjoint(re.split("[_-]+", x)))
+def is_aside(names: str) -> bool:
+    """Whether one of an element's names stands for a part beside the article."""
+    for words in map(words_of, names.lower().split()):
+        layout = words[0] in LAYOUT_FIRST or words[-1] in LAYOUT_LAST or words[:2] == ["content", "sidebar"]
+        if not layout and not ASIDE_WORDS.isdisjoint(words):
+            return True
+    return False
 
 
 class Element:
-    """An open element; ``asides`` and ``articles`` also hold those of the elements around it."""
+    """An open element.
 
-    __slots__ = ("tag", "path", "hidden", "asides", "articles")
+    ``asides`` are the elements from the outermost to this one that are forms or named as beside the article. They are
+    hidden unless they turn out to be ``around`` the page's article. ``article`` is the outermost article or main
+    element that this one is in.
+    """
+
+    __slots__ = ("tag", "path", "hidden", "asides", "article", "around", "teaser")
 
     def __init__(self, tag: str, names: str, style: str, parent: Element | None):
         self.tag = tag
@@ -67,47 +85,48 @@ class Element:
         # An id is often one page's own, so it isn't part of the style.
         if style:
             self.path += "." + ".".join(style.split())
+        self.hidden = bool(parent and parent.hidden) or tag in ASIDE
+        self.asides: tuple[Element, ...] = parent.asides if parent else ()
+        self.article: Element | None = parent.article if parent else None
+        self.around = self.teaser = False
         # The classes of the outermost elements describe the layout, not a part of it.
-        own = aside_names(names) if names and tag not in ("html", "body", "main") else frozenset()
-        self.hidden = bool(parent and parent.hidden) or tag in ASIDE or not COMMENTS.isdisjoint(own)
-        self.asides: frozenset[str] = parent.asides | own if parent else own
-        self.articles: tuple[Element, ...] = parent.articles if parent else ()
-        if tag in ("article", "main"):
-            self.articles += (self,)
+        if names and tag not in ("html", "body", "main"):
+            self.hidden = self.hidden or not COMMENTS.isdisjoint(names.lower().split())
+            self.teaser = tag == "article" and any(not TEASERS.isdisjoint(words_of(x)) for x in names.lower().split())
+        if tag == "form" or names and tag not in ("html", "body", "main") and is_aside(names):
+            self.asides += (self,)
+        if tag in ("article", "main") and not self.article:
+            self.article = self
+
+    def shown(self) -> bool:
+        return not self.hidden and all(x.around for x in self.asides)
 
 
-def layout_names(parts: list[tuple[Element, str]]) -> set[str]:
-    """Names that sound like a part beside the article but are around most of a page's text or its article.
+def mark_around(tag: str, stack: list[Element]) -> None:
+    """Note which open elements are around the article, now that one of the kind ``tag`` opens in them.
 
-    The page's article is the article or main element that holds most of the text in such elements.
+    These hold the page's main element or the first heading of an article. A
+    form that holds an article, a menu, a header or a footer is around the whole page.
     """
-    total = inside = 0
-    named: Counter[str] = Counter()
-    articles: Counter[Element] = Counter()
-    for element, text in parts:
-        size = sum(map(len, text.split()))
-        total += size
-        inside += size if element.articles else 0
-        for name in element.asides:
-            named[name] += size
-        for article in element.articles:
-            articles[article] += size
-    found = {name for name, size in named.items() if 2 * size > total}
-    for article, size in articles.items():
-        if 2 * size > inside:
-            found |= article.asides
-    return found
-
-
-def visible_blocks(page: str) -> list[tuple[str, str, bool]]:
-    """Path and text of each block of a page that isn't named as beside the article, in order.
-
-    A block is the text between two block-level tags. The third value says
-    whether it lies in an article or main element.
+    if tag == "main" or tag == "h1" and stack[-1].article:
+        for element in stack[-1].asides:
+            element.around = True
+    elif tag in ("article", "nav", "header", "footer"):
+        for element in stack[-1].asides:
+            element.around = element.around or element.tag == "form"
+
+
+def visible_blocks(page: str) -> list[tuple[str, str]]:
+    """Path and text of each block of a page's article that isn't named as beside it, in order.
+
+    A block is the text between two block-level tags. The article is the main
+    element or the only article element that isn't a teaser. On a page
+    without one, or with several, all blocks count.
     """
     # The texts of each block with the elements they are in, and the block-level element around them.
     found: list[tuple[Element, list[tuple[Element, str]]]] = []
     parts: list[tuple[Element, str]] = []
+    articles: list[Element] = []
     stack = [Element("", "", "", None)]
     at = 0
 
@@ -171,29 +190,25 @@ def visible_blocks(page: str) -> list[tuple[str, str, bool]]:
                         break
             named = [(kind.lower(), x or y or z) for kind, x, y, z in NAMES.findall(attributes)] if attributes else []
             style = " ".join(name for kind, name in named if kind != "id")
+            mark_around(tag, stack)
             stack.append(Element(tag, " ".join(name for _, name in named), style, stack[-1]))
+            if stack[-1].article is stack[-1]:
+                articles.append(stack[-1])
     close_block()
-    layout: set[str] = set()
-    if any(element.asides for _, own in found for element, _ in own):
-        layout = layout_names([part for _, own in found for part in own])
+    articles = [x for x in articles if not x.teaser and x.shown()]
+    articles = [x for x in articles if x.tag == "main"] or articles
     kept = []
     for element, own in found:
-        text = " ".join(html.unescape("".join(text for x, text in own if x.asides <= layout)).split())
-        if text:
-            kept.append((element.path, text, bool(element.articles)))
+        if len(articles) != 1 or element.article is articles[0]:
+            text = " ".join(html.unescape("".join(text for x, text in own if x.shown())).split())
+            if text:
+                kept.append((element.path, text))
     return kept
 
 
-def article_blocks(found: list[tuple[str, str, bool]]) -> list[tuple[str, str]]:
-    """Only the blocks in article and main elements if these hold at least half of the text, otherwise all."""
-    inside = sum(len(text) for _, text, article in found if article)
-    outside = sum(len(text) for _, text, article in found if not article)
-    return [(path, text) for path, text, article in found if article or inside < outside]
-
-
 def blocks(page: str, removed: Container[str] = ()) -> list[tuple[str, str]]:
     """Path and text of each block of a page's main text, without those of the ``removed`` paths."""
-    return article_blocks([x for x in visible_blocks(page) if x[0] not in removed])
+    return [x for x in visible_blocks(page) if x[0] not in removed]
 
 
 def host_of(url: str) -> F.Column:
@@ -219,9 +234,9 @@ def low_branches(pages: DataFrame, least: float) -> DataFrame:
             columns = (batch.column(c).to_pylist() for c in ("page_id", "host", "html"))
             for page_id, host, page in zip(*columns):
                 found = visible_blocks(page or "")
-                whole = digest(text for _, text in article_blocks(found))
+                whole = digest(text for _, text in found)
                 texts: dict[str, list[str]] = {}
-                for path, text, _ in found:
+                for path, text in found:
                     texts.setdefault(path, []).append(text)
                 rows += [(page_id, host, whole, path, digest(own)) for path, own in texts.items()]
             types = (pa.int64(), pa.string(), pa.int64(), pa.string(), pa.int64())
@@ -234,6 +249,8 @@ def low_branches(pages: DataFrame, least: float) -> DataFrame:
     n, spread = F.sum("count"), F.sum(F.col("count") * F.log2("count"))
     entropy = counts.groupBy("host", "path").agg((F.log2(n) - spread / n).alias("entropy"), n.alias("n"))
     low = entropy.where((F.col("n") > 1) & (F.col("entropy") < F.log2("n") * least)).select("host", "path")
+    # Stored, so that Spark may split the join where very many pages of a host share a path.
+    low = stored(low, "low_nodes")
     return nodes.join(low, ["host", "path"]).groupBy("page_id").agg(F.collect_set("path").alias("paths"))
 
 

@@ -4,6 +4,8 @@ import html
 import os
 import re
 
+import pytest
+
 from popstats.llm.page_text import blocks, main_text
 
 PAGE = """<!DOCTYPE html><html><head><title>T</title><style>p{}</style></head><body class="with-sidebar">
@@ -45,6 +47,27 @@ def test_teasers_in_article_elements_do_not_replace_the_story():
     assert texts("<div>Tip</div><article><p>A long story</article>") == ["A long story"]
 
 
+def test_length_does_not_decide():
+    for page, want in {
+        "<div class=ad>Buy our very long list of things</div><article><h1>A</h1></article>": ["A"],
+        "<div class=ad>Buy our very long list of things</div><article></article>": [],
+        "<div>Tips of the day, at length</div><article><p>A</article>": ["A"],
+        "<p>A<div class=related><article>One long teaser</article></div>": ["A"],
+    }.items():
+        assert texts(page) == want, page
+
+
+def test_articles_inside_forms_stay():
+    for page, want in {
+        "<form id=page><nav>Menu</nav><div><p>Story</div></form>": ["Story"],
+        "<form><article><p>Story</article></form>": ["Story"],
+        "<p>Story<form><label>Name</label><p>Hint</form>": ["Story"],
+        "<form><article><p>Story<form class=subscribe>Mail</form></article></form>": ["Story"],
+        "<div class=sidebar-page><article><h1>Title</h1><p>Story</article></div>": ["Title", "Story"],
+    }.items():
+        assert texts(page) == want, page
+
+
 def site(spark, bodies, host="a.example"):
     rows = [(i, f"http://{host}/{i}", x, "clash") for i, x in enumerate(bodies)]
     return spark.createDataFrame(rows, "page_id long, url string, html string, paths string")
@@ -56,6 +79,15 @@ def test_content_repeated_over_a_site_is_removed(spark):
     assert got == {i: f"Story {i}\nmore" for i in range(20)}
 
 
+def test_a_site_without_telling_names_gives_its_articles(spark):
+    # A made-up site whose class names mean nothing: a menu, an advert with two lines and a closing line.
+    page = "<div class=a1><div>Home</div><div>Shop</div></div><div class=b2><h2>Sale</h2><p>Half price</div>{}<div class=c3>Bye</div>"
+    articles = [[f"Title {i}", *(f"Line {i} {j}" for j in range(i % 4))] for i in range(30)]
+    bodies = [page.format("<div class=d4><h1>" + x[0] + "</h1>" + "".join(f"<p>{y}" for y in x[1:]) + "</div>") for x in articles]
+    got = {r["page_id"]: r["text"] for r in main_text(site(spark, bodies)).collect()}
+    assert got == {i: "\n".join(x) for i, x in enumerate(articles)}
+
+
 def test_copies_and_single_pages_keep_their_text(spark):
     assert {r["text"] for r in main_text(site(spark, ["<p>Same"] * 5)).collect()} == {"Same"}
     assert [r["text"] for r in main_text(site(spark, ["<p>One"])).collect()] == ["One"]
@@ -67,8 +99,9 @@ def test_copies_beside_other_pages_keep_their_text(spark):
         assert [r["text"] for r in main_text(site(spark, bodies)).orderBy("page_id").collect()] == [f"Story {i}" for i in (1, 1, 2, 3, 4)]
 
 
-def test_stored_pages_give_their_article(spark):
-    df = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "odd", "pages.parquet"))
+@pytest.mark.parametrize("folder", ["odd", "sf0.001", "sf0.01"])
+def test_stored_pages_give_their_article(spark, folder):
+    df = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], folder, "pages.parquet"))
     pages = {r["page_id"]: r["html"] for r in df.collect()}
     got = main_text(df).collect()
     assert len(got) == len(pages)

@@ -89,6 +89,17 @@ def key_of(value: bytes) -> int:
     return xxhash.xxh64_intdigest(value) - (1 << 63)
 
 
+def words_near(text: str, start: int, end: int, reach: int) -> list[str]:
+    """The ``reach`` words before ``start`` and after ``end``, however long they are."""
+    size = 40 * reach
+    while True:
+        before, after = text[max(0, start - size) : start].split(), text[end : end + size].split()
+        # The word at a cut may be a part of one, so there must be one more than is needed.
+        if (len(before) > reach or size >= start) and (len(after) > reach or end + size >= len(text)):
+            return before[-reach:] + after[:reach]
+        size *= 2
+
+
 def mentions(documents: DataFrame, reach: int) -> DataFrame:
     """``doc_id``, ``spans`` and, for every entity, the words at most ``reach`` words away from it.
 
@@ -101,9 +112,7 @@ def mentions(documents: DataFrame, reach: int) -> DataFrame:
         found = set()
         for kind, a, b in spans:
             entity = key_of(text[a:b].encode())
-            # Words are short; this stretch holds enough of them unless they are very long.
-            words = text[max(0, a - 40 * reach) : a].split()[-reach:] + text[b : b + 40 * reach].split()[:reach]
-            found |= {(kind, entity, key_of(t)) for t in map(term_of, words) if t}
+            found |= {(kind, entity, key_of(t)) for t in map(term_of, words_near(text, a, b, reach)) if t}
         return found
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -121,11 +130,15 @@ def mentions(documents: DataFrame, reach: int) -> DataFrame:
 
 
 def picked(terms: DataFrame) -> np.ndarray:
-    """A filter of ``FILTER_BUCKETS`` buckets that passes all ``terms`` and few other words."""
-    rows = terms.select(F.pmod("term", F.lit(FILTER_BUCKETS)).cast("int").alias("b")).distinct().toPandas()
-    passes, at = np.zeros(FILTER_BUCKETS // 8, np.uint8), rows["b"].to_numpy(np.int64)
-    np.bitwise_or.at(passes, at >> 3, (1 << (at & 7)).astype(np.uint8))
-    return passes
+    """A filter of ``FILTER_BUCKETS`` buckets, one bit each, that passes all ``terms`` and few other words.
+
+    Spark puts the bits together into 64-bit words, so at most a million rows come back for any number of terms.
+    """
+    buckets = terms.select(F.pmod("term", F.lit(FILTER_BUCKETS)).alias("b"))
+    rows = buckets.groupBy(F.expr("b div 64").alias("at")).agg(F.expr("bit_or(shiftleft(1L, int(b % 64)))").alias("bits")).toPandas()
+    passes = np.zeros(FILTER_BUCKETS // 64, "<i8")
+    passes[rows["at"].to_numpy(np.int64)] = rows["bits"].to_numpy(np.int64)
+    return passes.view(np.uint8)
 
 
 def passing(passes: np.ndarray, key: int | np.ndarray) -> int | np.ndarray:

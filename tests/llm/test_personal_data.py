@@ -3,12 +3,13 @@
 import hashlib
 import re
 
+import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from odd_rows import odd_documents, pairs, stored_documents
 
-from popstats.llm.personal_data import personal_data, personal_spans, sanitise
+from popstats.llm.personal_data import FILTER_BUCKETS, passing, personal_data, personal_spans, picked, sanitise, words_near
 
 PATTERNS = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
@@ -98,3 +99,27 @@ def test_a_name_seen_once_or_twice_discloses(spark):
 
 def test_empty_table(spark):
     assert personal_data(odd_documents(spark).limit(0)).collect() == []
+
+
+@settings(max_examples=200, deadline=None)
+@given(st.text("ab  \n", max_size=60), st.text("ab  \n", max_size=60), st.integers(1, 4))
+def test_words_near_equal_those_of_the_whole_text(before, after, reach):
+    link = " " + "x" * 300 + " "
+    for text, start in ((before + "@" + after, len(before)), (before + link + "@" + link + after, len(before) + len(link))):
+        want = text[:start].split()[-reach:] + text[start + 1 :].split()[:reach]
+        assert words_near(text, start, start + 1, reach) == want
+
+
+def test_a_name_behind_a_long_link_discloses(spark):
+    # Made-up people and numbers.
+    link = "http://" + "x" * 300
+    rows = [(i, f"call Zora {link} +1 202 555 0100 now") for i in range(4)] + [(i, "call me now") for i in range(4, 60)]
+    got = personal_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert all("term:5:9" in r["spans"].split(",") for r in got if r["doc_id"] < 4)
+
+
+def test_filter_passes_its_terms(spark):
+    terms = [0, 1, 63, 64, -1, -(1 << 63), (1 << 63) - 1, 12345678901]
+    passes = picked(spark.createDataFrame([(x,) for x in terms], "term long"))
+    assert all(passing(passes, x) for x in terms)
+    assert int(np.unpackbits(passes).sum()) == len({x % FILTER_BUCKETS for x in terms})

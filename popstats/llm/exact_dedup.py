@@ -43,6 +43,10 @@ def common_length(a: bytes, b: bytes) -> int:
     return low
 
 
+#: About what a node takes beside its label.
+NODE_BYTES = 300
+
+
 class Node:
     """An edge's bytes, the nodes below by their first byte and, where a text ends, its owner and copies."""
 
@@ -56,7 +60,7 @@ class Node:
 
 
 class OwnerTrie:
-    """A radix trie of texts; ``bytes`` is about what its labels hold."""
+    """A radix trie of texts; ``bytes`` is about what its nodes and their labels take."""
 
     def __init__(self) -> None:
         self.root = Node(b"")
@@ -68,7 +72,7 @@ class OwnerTrie:
             following = node.below.get(text[at])
             if following is None:
                 node.below[text[at]] = Node(text[at:], owner, copies)
-                self.bytes += len(text) - at
+                self.bytes += len(text) - at + NODE_BYTES
                 return
             label = following.label
             if text.startswith(label, at):
@@ -76,6 +80,7 @@ class OwnerTrie:
                 continue
             same = common_length(label, text[at : at + len(label)])
             middle = Node(label[:same])
+            self.bytes += NODE_BYTES
             node.below[text[at]] = middle
             following.label = label[same:]
             middle.below[label[same]] = following
@@ -97,7 +102,7 @@ class OwnerTrie:
 
     def spill_largest(self) -> Iterator[tuple[bytes, int | None, int]]:
         """Take the root's largest subtree out of the trie and return what it held."""
-        sizes = {first: sum(len(x.label) for x in nodes_of(node)) for first, node in self.root.below.items()}
+        sizes = {first: sum(len(x.label) + NODE_BYTES for x in nodes_of(node)) for first, node in self.root.below.items()}
         first = max(sizes, key=sizes.get)
         self.bytes -= sizes[first]
         yield from self.spill(self.root.below.pop(first))

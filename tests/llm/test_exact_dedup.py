@@ -2,12 +2,13 @@
 
 import hashlib
 import re
+import tracemalloc
 from collections import defaultdict
 
 import pytest
 from odd_rows import odd_documents, pairs, stored_documents
 
-from popstats.llm.exact_dedup import OwnerTrie, common_length, exact_duplicates, one_spaced
+from popstats.llm.exact_dedup import NODE_BYTES, OwnerTrie, common_length, exact_duplicates, one_spaced
 
 
 def plain(text):
@@ -35,8 +36,18 @@ def test_trie_keeps_smallest_owner_and_counts():
     for text, owner in rows:
         trie.insert(text, owner, 1)
     assert list(trie.spill()) == [(b"", 3, 2), (b"ab", 4, 1), (b"abc", 2, 2), (b"abd", 7, 2), (b"x", 1, 1)]
-    assert trie.bytes == 5
-    assert [x[0] for x in trie.spill_largest()] == [b"ab", b"abc", b"abd"] and trie.bytes == 1
+    assert trie.bytes == 5 + 4 * NODE_BYTES
+    assert [x[0] for x in trie.spill_largest()] == [b"ab", b"abc", b"abd"] and trie.bytes == 1 + NODE_BYTES
+
+
+def test_memory_of_short_texts_is_counted():
+    trie = OwnerTrie()
+    tracemalloc.start()
+    for i in range(30_000):
+        trie.insert(b"%012d" % (i * 7919 % 1_000_003), i, 1)
+    used = tracemalloc.get_traced_memory()[0]
+    tracemalloc.stop()
+    assert used / 2 < trie.bytes < used * 2
 
 
 def test_common_length_and_spaces():

@@ -4,7 +4,8 @@ A turn is written as ``<|im_start|>role``, a line break, the text and
 ``<|im_end|>`` with a line break. Each rendered turn is parsed again by a
 deterministic parser. If the parser recovers another role or text, the source
 holds something that conflicts with the grammar; a backslash is put into each
-control string then, and the parser takes it out. Formatted turns of a
+control string then, and the parser takes it out. No turn is written before
+the parser has given back its source. Formatted turns of a
 conversation, joined in order, are the formatted conversation.
 """
 
@@ -57,14 +58,15 @@ def parse(formatted: str) -> list[tuple[str, str, int, int]]:
 
 
 def format_turn(role: str, text: str) -> str:
-    """Render a turn and escape it only if the parser doesn't give back the source."""
-    formatted = render(role, text)
-    try:
-        if [x[:2] for x in parse(formatted)] == [(role, text)]:
-            return formatted
-    except (ValueError, IndexError):
-        pass
-    return render(escape_role(role), escape(text))
+    """Render a turn, and escape its text and then its role until the parser gives back the source."""
+    for written in ((role, text), (role, escape(text)), (escape_role(role), escape(text))):
+        formatted = render(*written)
+        try:
+            if [x[:2] for x in parse(formatted)] == [(role, text)]:
+                return formatted
+        except (ValueError, IndexError):
+            continue
+    raise ValueError(f"no way to write a turn of {role!r}")
 
 
 def formatted_turns(conversations: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ with their word. A word's phrases are thus counted once, wherever it occurs.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -84,19 +84,21 @@ def phrases(start: dict[str, dict], word: str) -> int:
 
 
 def training_words(documents: DataFrame, sample_documents: int, sample_characters: int) -> dict[str, str]:
-    """Distinct words of each language from a bounded sample of its labelled documents.
+    """Distinct words of each language from a bounded sample of its labelled documents, read whole.
 
-    The sample takes the ``sample_documents`` rows per language that come
-    first by a hash of their id, and ``sample_characters`` characters of each.
+    The sample takes ``sample_documents`` rows per language, in the order of a
+    hash of their id. Texts of more than ``sample_characters`` characters are
+    taken only where there are too few others.
     """
     labelled = documents.where(F.col("lang").isNotNull() & F.col("text").isNotNull())
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
+    order = Window.partitionBy("lang").orderBy("long", F.xxhash64("doc_id"), "doc_id")
     chosen = (
-        labelled.select("doc_id", "lang")
+        labelled.select("doc_id", "lang", (F.length("text") > sample_characters).alias("long"))
         .withColumn("place", F.row_number().over(order))
         .where(F.col("place") <= sample_documents)
+        .drop("long")
     )
-    texts = labelled.select("doc_id", F.substring("text", 1, sample_characters).alias("text"))
+    texts = labelled.select("doc_id", "text")
     words: dict[str, dict[str, None]] = {}
     for row in texts.join(F.broadcast(chosen), "doc_id").orderBy("lang", "place").toLocalIterator():
         words.setdefault(row["lang"], {}).update(dict.fromkeys(map(letters_of, row["text"].encode().split())))
@@ -146,7 +148,7 @@ def identify(
     documents: DataFrame,
     folds: int = 4,
     held_out: int = 2,
-    sample_documents: int = 50,
+    sample_documents: int = 100,
     sample_characters: int = 2000,
 ) -> DataFrame:
     """Predict every document's language, learning from labelled documents outside the held-out fold.
@@ -162,12 +164,16 @@ def identify(
     return languages(documents, training).select("doc_id", held, "lang_pred", "score")
 
 
-def with_language(documents: DataFrame, **options: int) -> DataFrame:
-    """The rows of ``documents`` whose text is in some language; texts without letters go.
+def with_language(documents: DataFrame, wanted: Collection[str] | None = None, **options: int) -> DataFrame:
+    """The rows of ``documents`` whose text is in one of the ``wanted`` languages, or in any if none are named.
 
-    Rows that share an id stay or go together; rows without an id stay.
+    Texts without letters go. Rows that share an id stay or go together; rows without an id stay.
     """
-    rejected = identify(documents, **options).where(F.col("lang_pred") == UNKNOWN).select("doc_id")
+    found = identify(documents, **options)
+    other = F.col("lang_pred") == UNKNOWN
+    if wanted is not None:
+        other |= ~F.col("lang_pred").isin(*wanted)
+    rejected = found.where(other).select("doc_id")
     return documents.join(rejected, "doc_id", "left_anti")
 
 

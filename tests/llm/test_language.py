@@ -5,7 +5,7 @@ import zlib
 
 from odd_rows import odd_documents, pairs, stored_documents
 
-from popstats.llm.language import SuffixAutomaton, identify, phrases, with_language
+from popstats.llm.language import SuffixAutomaton, identify, phrases, training_words, with_language
 
 
 def test_phrases_are_longest_matches():
@@ -44,6 +44,20 @@ def test_texts_without_letters_are_undetermined(spark):
     assert {d for d, _ in pairs(kept)} == {d for d, lang in got.items() if d is None or lang != "und"}
 
 
+def test_only_wanted_languages_stay(spark):
+    rows = [(i, "the old house by the sea" if i % 2 else "la maison près du fleuve", "en" if i % 2 else "fr") for i in range(40)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert {r["lang"] for r in with_language(df, ["fr"]).collect()} == {"fr"}
+    assert with_language(df).count() == 40
+
+
+def test_sampled_texts_are_read_whole(spark):
+    rows = [(i, "a " * 30 + "end", "en") for i in range(3)] + [(3, "short", "en"), (4, "b " * 30 + "fin", "fr")]
+    df = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert training_words(df, 1, 20) == {"en": " short", "fr": " b fin"}
+    assert set(training_words(df, 2, 20)["en"].split()) == {"short", "a", "end"}
+
+
 def test_no_labels_and_empty_table(spark):
     df = spark.createDataFrame([(1, "hello", None)], "doc_id long, text string, lang string")
     assert [r["lang_pred"] for r in identify(df).collect()] == ["und"]

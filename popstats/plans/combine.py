@@ -13,7 +13,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from popstats.layouts import ALL_GEO_FIELDS, GEO_NUMERIC, LEVEL_BLOCK, YEARS, all_cell_names, segment_cells
@@ -194,6 +194,13 @@ def delivered_slices(geo_lines: DataFrame, segment_lines: DataFrame) -> list[tup
     return sorted((r["year"], r["stusab"]) for r in found.collect())
 
 
+def in_slices(slices: list[tuple[int, str]]) -> Column:
+    """Whether a record of the combined table belongs to one of some (year, state) slices."""
+    return F.struct(F.col("YEAR").cast("int"), F.col("STUSAB").cast("string")).isin(
+        *[F.struct(F.lit(year), F.lit(stusab)) for year, stusab in slices]
+    )
+
+
 def load_slices(
     geo_lines: DataFrame,
     segment_lines: DataFrame,
@@ -207,7 +214,8 @@ def load_slices(
     so only the files of these slices are read. Loading a slice twice leaves
     the table unchanged, and a load stopped midway publishes nothing, so it
     can simply be run again. A slice in which nothing links any more is
-    replaced by an empty one.
+    replaced by an empty one. Records of other slices that strayed into these
+    files are left out, as they would replace the whole slice they belong to.
     """
     if not slices:
         return
@@ -219,7 +227,8 @@ def load_slices(
     geo = geo_lines.where(F.col("file_name").isin(*geo_files))
     segs = segment_lines.where(F.col("file_name").isin(*segment_files))
     before = slice_data_files(geo_lines.sparkSession, table_path, slices)
-    write_partitioned(link_records(geo, segs, kept), table_path, cluster_by=level_order(kept))
+    loaded = link_records(geo, segs, kept).where(in_slices(slices))
+    write_partitioned(loaded, table_path, cluster_by=level_order(kept))
     empty_stale_slices(geo_lines.sparkSession, table_path, slices, before)
 
 
@@ -231,10 +240,7 @@ def slice_data_files(spark: SparkSession, table_path: str, slices: list[tuple[in
         if missing.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
             raise
         return {}
-    wanted = F.struct(F.col("YEAR").cast("int"), F.col("STUSAB").cast("string")).isin(
-        *[F.struct(F.lit(year), F.lit(stusab)) for year, stusab in slices]
-    )
-    files = table.where(wanted).select("YEAR", "STUSAB", "_metadata.file_path").distinct()
+    files = table.where(in_slices(slices)).select("YEAR", "STUSAB", "_metadata.file_path").distinct()
     return {r["file_path"]: (r["YEAR"], r["STUSAB"]) for r in files.collect()}
 
 

@@ -219,7 +219,7 @@ def segment_link_audit(geo_lines: DataFrame, segment_lines: DataFrame) -> DataFr
     parts = segment_lines.select(year.alias("year"), segment_number("file_name").alias("segment"), head.alias("_parts"))
     seg = parts.select(
         "year",
-        F.trim(F.try_element_at("_parts", F.lit(2))).alias("STUSAB"),
+        F.nullif(F.trim(F.try_element_at("_parts", F.lit(2))), F.lit("")).alias("STUSAB"),
         F.trim(F.try_element_at("_parts", F.lit(5))).try_cast("bigint").alias("LOGRECNO"),
         F.lit(False).alias("g"),
         *[(F.col("segment") == i).alias(f"s{i}") for i in (1, 2, 3)],
@@ -254,8 +254,11 @@ def segment_link_audit_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 # Accented Latin-1 letters and their unaccented forms, position by position.
-ACCENTED = "ÀÁÂÃÄÅàáâãäåÈÉÊËèéêëÌÍÎÏìíîïÒÓÔÕÖØòóôõöøÙÚÛÜùúûüÝýÿÑñÇç"
-UNACCENTED = "AAAAAAaaaaaaEEEEeeeeIIIIiiiiOOOOOOooooooUUUUuuuuYyyNnCc"
+ACCENTED = "ÀÁÂÃÄÅàáâãäåÈÉÊËèéêëÌÍÎÏìíîïÒÓÔÕÖØòóôõöøÙÚÛÜùúûüÝýÿÑñÇçÐð"
+UNACCENTED = "AAAAAAaaaaaaEEEEeeeeIIIIiiiiOOOOOOooooooUUUUuuuuYyyNnCcDd"
+
+# Letters that stand for two plain ones.
+DOUBLE_LETTERS = {"æ": "ae", "œ": "oe", "ß": "ss", "þ": "th"}
 
 # Name endings that say what kind of county equivalent an area is.
 COUNTY_SUFFIXES = ("county", "parish", "borough", "census area", "municipio", "municipality", "city and borough", "city")
@@ -268,6 +271,8 @@ def normalized_name(name: Column) -> Column:
     is in the accent table (such as 'Ÿ') is handled too.
     """
     plain = F.translate(F.lower(name), ACCENTED, UNACCENTED)
+    for letter, plain_letters in DOUBLE_LETTERS.items():
+        plain = F.replace(plain, F.lit(letter), F.lit(plain_letters))
     plain = F.trim(F.regexp_replace(plain, r"[^a-z0-9]+", " "))
     suffix = "|".join(s.replace(" ", r"\s+") for s in COUNTY_SUFFIXES)
     return F.trim(F.regexp_replace(plain, rf"\s+({suffix})$", ""))
@@ -279,7 +284,9 @@ def county_name_reconciliation(geo_lines: DataFrame, county_names: DataFrame) ->
     ``status`` is 'exact' when the names are equal, 'normalized' when they
     agree after removing case, accents and the kind word ('County',
     'Parish', ...), 'mismatch' when they still differ and 'missing' when the
-    lookup has no entry for the codes.
+    lookup has no entry for the codes. For these two, ``county_by_name`` is
+    the code under which the lookup has that name in the same state, as
+    codes change from census to census; the smallest if there are several.
     """
     geo = scan_geo(geo_lines, ["SUMLEV", "STATE", "COUNTY", "NAME"], strip_delimited=True).where(
         F.col("SUMLEV") == LEVEL_COUNTY
@@ -301,6 +308,14 @@ def county_name_reconciliation(geo_lines: DataFrame, county_names: DataFrame) ->
         .when(geo_norm == lk_norm, "normalized")
         .otherwise("mismatch")
     )
+    by_name = lookup.groupBy(
+        F.col("lk_state_int").alias("_state"), normalized_name(F.col("lk_county_name")).alias("_key")
+    ).agg(F.min("lk_county_int").alias("_county"))
+    joined = joined.withColumn("status", status).join(
+        by_name,
+        F.col("status").isin("missing", "mismatch") & (as_int_code("state") == F.col("_state")) & (geo_norm == F.col("_key")),
+        "left",
+    )
     return joined.select(
         "state",
         "county",
@@ -309,7 +324,8 @@ def county_name_reconciliation(geo_lines: DataFrame, county_names: DataFrame) ->
         F.col("lk_county_name").alias("lookup_name"),
         geo_norm.alias("geo_key"),
         lk_norm.alias("lookup_key"),
-        status.alias("status"),
+        "status",
+        F.lpad(F.col("_county").cast("string"), 3, "0").alias("county_by_name"),
     )
 
 

@@ -139,11 +139,12 @@ def test_county_names_match_despite_accents_case_and_kind_words(spark):
             ("35", "014", "Zed", "St Clair"),
             ("35", "015", "Zed", "Lake County"),
             ("35", "016", "Zed", "Dale County"),
+            ("35", "116", "Zed", "Hill"),
+            ("36", "117", "Yed", "Nowhere"),
         ],
         "fips_state string, fips_county string, state_name string, county_name string",
     )
-    got = {
-        r.county: r.status
-        for r in validation.county_name_reconciliation(geo, lookup).collect()
-    }
+    found = validation.county_name_reconciliation(geo, lookup).collect()
+    got = {r.county: r.status for r in found}
     assert got == {"013": "normalized", "014": "normalized", "015": "exact", "016": "mismatch", "017": "missing"}
+    assert {r.county: r.county_by_name for r in found if r.county_by_name} == {"016": "116"}

@@ -33,7 +33,7 @@ def test_keys_ignore_case_and_accents(spark):
 
 def test_kind_word_is_removed_only_at_the_end(spark):
     df = spark.createDataFrame(
-        [("Lake County",), ("County Line",), ("Doña Ana County",), ("Valdez-Cordova Census Area",)], "n string"
+        [("Lake County",), ("County Line",), ("Doña Ana County",), ("Valdez-Cordova Census Area",), ("Þórsæ Borough",)], "n string"
     )
     got = [r[0] for r in df.select(normalized_name(F.col("n"))).collect()]
-    assert got == ["lake", "county line", "dona ana", "valdez cordova"]
+    assert got == ["lake", "county line", "dona ana", "valdez cordova", "thorsae"]

@@ -1,14 +1,15 @@
 """Near-duplicate documents by SimHash fingerprints.
 
 A document's fingerprint has 64 bits; similar texts differ in few of them.
-Fingerprints are cut into pieces, one more than the bits that may differ, so
-two linked fingerprints agree in a piece. All fingerprints that agree in a
-piece meet in one bucket, and the bucket is compared exactly, tile by tile.
+Fingerprints are cut into pieces, two more than the bits that may differ, so
+two linked fingerprints agree in two pieces. All fingerprints that agree in two
+pieces meet in one bucket, and the bucket is compared exactly, tile by tile.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from popstats.llm.common import DOCUMENTS, stored, texts_as_bytes
-from popstats.llm.components import connected_components
+from popstats.operators.components import linked_groups
 from popstats.sources.tables import read_table
 
 BITS = 64
@@ -99,20 +100,23 @@ def links_within(values: np.ndarray, distance: int, tile: int = 512) -> Iterator
         yield int(members[0]), members[1:]
 
 
-def linked_prints(prints: DataFrame, distance: int, tile_rows: int = 4096) -> DataFrame:
+def linked_prints(prints: DataFrame, distance: int, agreeing: int = 2, tile_rows: int = 4096) -> DataFrame:
     """Links ``low``, ``high`` that connect all fingerprints within ``distance`` bits of each other.
 
-    ``prints`` has distinct values in ``print``. A bucket of more than
-    ``tile_rows`` fingerprints is dealt out over tiles, and each pair of tiles
-    is one unit of work, so no task holds a large bucket.
+    ``prints`` has distinct values in ``print``. They are cut into
+    ``distance + agreeing`` pieces. Bits that differ lie in at most
+    ``distance`` of them, so linked fingerprints agree in ``agreeing`` pieces
+    at least. More of these mean more copies of each fingerprint, but buckets
+    so much smaller that comparisons stay few among billions. A bucket of
+    more than ``tile_rows`` fingerprints is dealt out over tiles, and each
+    pair of tiles is one unit of work, so no task holds a large bucket.
     """
-    cuts = [BITS * i // (distance + 1) for i in range(distance + 2)]
+    count = distance + agreeing
+    cuts = [BITS * i // count for i in range(count + 1)]
+    masks = [sum((1 << b) - (1 << a) for a, b in some) for some in combinations(zip(cuts, cuts[1:]), agreeing)]
     pieces = [
-        F.struct(
-            F.lit(i).alias("piece"),
-            F.shiftrightunsigned("print", a).bitwiseAND(F.lit((1 << (b - a)) - 1)).alias("value"),
-        )
-        for i, (a, b) in enumerate(zip(cuts, cuts[1:]))
+        F.struct(F.lit(i).alias("piece"), F.col("print").bitwiseAND(int(np.uint64(mask).astype(np.int64))).alias("value"))
+        for i, mask in enumerate(masks)
     ]
     cut = prints.select("print", F.inline(F.array(*pieces)))
     large = (
@@ -157,11 +161,11 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 4, distance: int
     """
     hashed = stored(fingerprints(documents, shingle_words, seed), "simhash_prints")
     first = hashed.groupBy("print").agg(F.min("doc_id").alias("first_id"))
-    roots = connected_components(linked_prints(first.select("print"), distance), "low", "high")
-    rooted = first.join(roots.withColumnRenamed("node", "print"), "print", "left").select(
-        "print", "first_id", F.coalesce("root", "print").alias("root")
-    )
-    smallest = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
+    groups = linked_groups(linked_prints(first.select("print"), distance), "low", "high")
+    rooted = first.join(groups.withColumnRenamed("member", "print"), "print", "left")
+    rooted = stored(rooted.select("print", "first_id", F.coalesce("group", "print").alias("root")), "simhash_roots")
+    # Stored, so that Spark may split the join where one group has very many fingerprints.
+    smallest = stored(rooted.groupBy("root").agg(F.min("first_id").alias("component_id")), "simhash_smallest")
     # Stored, so that Spark may split the join where one fingerprint has very many documents.
     known = stored(rooted.join(smallest, "root").select("print", "component_id"), "near_duplicate_groups")
     return hashed.join(known, "print").select(

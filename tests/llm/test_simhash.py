@@ -7,8 +7,8 @@ import pytest
 import xxhash
 from odd_rows import odd_documents, pairs, stored_documents
 
-from popstats.llm.components import connected_components
 from popstats.llm.simhash import links_within, linked_prints, near_duplicates, one_per_group
+from popstats.operators.components import linked_groups
 
 
 def plain_print(text):
@@ -71,10 +71,11 @@ def test_large_buckets_dealt_over_tiles_lose_no_link(spark):
     values = sorted({int(np.int64(b) ^ np.int64(f)) for b in base for f in flips} | set(map(int, rng.integers(-(2**63), 2**63, 200))))
     df = spark.createDataFrame([(v,) for v in values], "print long")
     links = [(a, b) for i, a in enumerate(values) for b in values[i + 1 :] if ((a ^ b) & (2**64 - 1)).bit_count() <= 4]
-    want = {x: r for x, r in plain_roots(values, links).items() if x != r}
-    for rows in (3, 4096):
-        got = connected_components(linked_prints(df, 4, tile_rows=rows), "low", "high")
-        assert {r["node"]: r["root"] for r in got.collect()} == want
+    linked = {x for link in links for x in link}
+    want = {x: r for x, r in plain_roots(values, links).items() if x in linked}
+    for agreeing, rows in ((1, 3), (2, 3), (2, 4096), (3, 4096)):
+        got = linked_groups(linked_prints(df, 4, agreeing, rows), "low", "high")
+        assert {r["member"]: r["group"] for r in got.collect()} == want
 
 
 def test_tiles_within_a_bucket_find_chains():
@@ -84,7 +85,7 @@ def test_tiles_within_a_bucket_find_chains():
 
 def test_components_of_a_long_chain(spark):
     df = spark.range(1, 200).selectExpr("id as a", "id - 1 as b")
-    assert {(r["node"], r["root"]) for r in connected_components(df, "a", "b").collect()} == {(i, 0) for i in range(1, 200)}
+    assert {(r["member"], r["group"]) for r in linked_groups(df, "a", "b").collect()} == {(i, 0) for i in range(200)}
 
 
 def test_empty_table(spark):

@@ -10,7 +10,7 @@ three shuffles, and no key that a single large state could pin to one task.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -66,30 +66,35 @@ def is_text_field(name: str) -> bool:
     return name in ALL_GEO_FIELDS and name not in GEO_NUMERIC
 
 
-def link_records(geo_lines: DataFrame, segment_lines: DataFrame, kept: list[str]) -> DataFrame:
-    """One row per non-block geography record with segment 1 and 2 records of its year.
-
-    Segment 3 is optional: its cells are NULL when the record is absent.
-    Unknown years are rejected. Output columns are ``kept`` in order.
-    """
-    year_ok = file_year("file_name").isin(*YEARS)
-    geo_cols = [c for c in kept if c in ALL_GEO_FIELDS]
-    geo_needed = list(dict.fromkeys(["FILEID", "STUSAB", "LOGRECNO", "SUMLEV", *geo_cols]))
-    geo = (
-        scan_geo(geo_lines.where(year_ok), geo_needed, strip_delimited=True)
+def geography_part(geo_lines: DataFrame, fields: Iterable[str]) -> DataFrame:
+    """The link key, the level and some ``fields`` of each geography record that isn't a block."""
+    needed = list(dict.fromkeys(["FILEID", "STUSAB", "LOGRECNO", "SUMLEV", *fields]))
+    return (
+        scan_geo(geo_lines.where(file_year("file_name").isin(*YEARS)), needed, strip_delimited=True)
         .where(F.col("SUMLEV").isNotNull() & (F.col("SUMLEV") != LEVEL_BLOCK))
         .drop("file_name", "line_no")
-        .dropDuplicates(LINK_KEY)
     )
-    segs = segment_lines.where(year_ok)
+
+
+def segment_part(segment_lines: DataFrame, segment: int, cells: list[str]) -> DataFrame:
+    """The link key and some ``cells`` of each record of one segment."""
+    known = segment_lines.where(file_year("file_name").isin(*YEARS))
+    return segment_records(known, segment, cells).drop("file_name", "line_no")
+
+
+def join_parts(geo: DataFrame, segment: Callable[[int, list[str]], DataFrame], kept: list[str]) -> DataFrame:
+    """Geography records with their counts, the columns ``kept`` in order.
+
+    ``segment`` gives the records of a segment with the cells asked for. Both
+    sides hold a link key once. Segments 1 and 2 are required; the cells of
+    segment 3 are NULL when the record is absent.
+    """
     joined = geo
-    for seg, how in ((1, "inner"), (2, "inner"), (3, "left")):
-        layout = set(segment_cells(seg, 2020))
+    for number, how in ((1, "inner"), (2, "inner"), (3, "left")):
+        layout = set(segment_cells(number, 2020))
         cells = [c for c in kept if c in layout]
-        if not cells and how == "left":
-            continue
-        part = segment_records(segs, seg, cells).drop("file_name", "line_no").dropDuplicates(LINK_KEY)
-        joined = joined.join(part, LINK_KEY, how)
+        if cells or how == "inner":
+            joined = joined.join(segment(number, cells), LINK_KEY, how)
     present = set(joined.columns)
     out = []
     for name in kept:
@@ -102,6 +107,20 @@ def link_records(geo_lines: DataFrame, segment_lines: DataFrame, kept: list[str]
     return joined.select(*out)
 
 
+def link_records(geo_lines: DataFrame, segment_lines: DataFrame, kept: list[str]) -> DataFrame:
+    """One row per non-block geography record with segment 1 and 2 records of its year.
+
+    Segment 3 is optional: its cells are NULL when the record is absent.
+    Unknown years are rejected. Output columns are ``kept`` in order.
+    """
+    geo = geography_part(geo_lines, [c for c in kept if c in ALL_GEO_FIELDS])
+
+    def segment(number: int, cells: list[str]) -> DataFrame:
+        return segment_part(segment_lines, number, cells).dropDuplicates(LINK_KEY)
+
+    return join_parts(geo.dropDuplicates(LINK_KEY), segment, kept)
+
+
 def level_order(kept: Sequence[str]) -> list[str]:
     """Row order inside each written file: by summary level, then record number.
 

@@ -5,6 +5,9 @@ store, which is partitioned by that key across the cluster, and then summed
 per (STUSAB, YEAR). The checkpoint keeps the offsets and both states, so a
 restarted query resumes exactly where it stopped: no record is lost or
 counted twice. Each micro-batch rewrites the complete, small result table.
+
+A micro-batch has a fixed cost, as every state partition is read and written,
+so the files that are there go into one batch rather than into one each.
 """
 
 from __future__ import annotations
@@ -61,5 +64,5 @@ def run_state_totals(
 def streaming_state_totals_job(spark: SparkSession, root: str) -> DataFrame:
     """Running state totals over the combined table of ``root`` read as a stream."""
     base = fresh_output(spark, "state_totals_stream")
-    records = read_stream(spark, root, AREA_COUNTS, max_files_per_trigger=1)
+    records = read_stream(spark, root, AREA_COUNTS)
     return run_state_totals(spark, records, f"{base}/result", f"{base}/checkpoint")

@@ -5,7 +5,9 @@ import math
 import os
 import random
 
-from popstats.analyses.nearby import population_within
+import numpy as np
+
+from popstats.analyses.nearby import population_within, sums_within
 from popstats.analyses.tracts import tract_comparable_groups
 from popstats.operators.components import linked_groups
 from popstats.operators.fuzzy import match_typed_names
@@ -90,6 +92,32 @@ def test_typed_names_find_their_places(spark):
     assert sorted(map(tuple, got.collect()), key=repr) == sorted(want, key=repr)
 
 
+def test_many_lines_and_places_share_a_name(spark):
+    # Made-up places: two names one letter apart, each with hundreds of lines and places.
+    places = [("01", f"{i:04d}", "Arden" if i < 600 else "Ardon") for i in range(1000)]
+    typed = [(s, i, "Arden") for s, i, _ in places[100:]]
+    got = match_typed_names(
+        spark.createDataFrame(typed, "fips_state string, typed_id string, typed_name string"),
+        spark.createDataFrame(places, "fips_state string, fips_place string, place_name string"),
+    )
+    found = {r["typed_id"]: (r["fips_place"], r["distance"]) for r in got.collect()}
+    assert found == {f"{i + 100:04d}": (f"{i:04d}", int(i >= 600)) for i in range(900)}
+
+
+def test_sums_within_reach_of_a_crowd():
+    rng = np.random.default_rng(4)
+    crowd = np.stack([rng.uniform(0.7, 0.71, 3000), rng.uniform(-0.01, 0.01, 3000)])
+    globe = np.stack([np.arcsin(rng.uniform(-1, 1, 3000)), rng.uniform(-np.pi, np.pi, 3000)])
+    for points, reaches in ((crowd, (0.0005, 0.004, 0.1)), (globe, (0.05, 1.0, 2.5, 3.2))):
+        values = np.stack([np.ones(3000, int), rng.integers(0, 100, 3000)], axis=1)
+        here = points[:, :300]
+        apart = np.sin((here[0][:, None] - points[0]) / 2) ** 2
+        apart += np.cos(here[0])[:, None] * np.cos(points[0]) * np.sin((here[1][:, None] - points[1]) / 2) ** 2
+        for reach in reaches:
+            near = 2 * np.arcsin(np.sqrt(np.minimum(apart, 1))) <= reach
+            assert (sums_within(reach, here, points, values) == near @ values).all()
+
+
 def test_population_within_a_distance(spark):
     rng = random.Random(8)
     places = [(rng.uniform(-89.9, 89.9), rng.uniform(-180, 180)) for _ in range(100)]
